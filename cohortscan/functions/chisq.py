@@ -29,32 +29,23 @@ _SERIES_TERMS = 40
 _FRACTION_DEPTH = 60
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda binding)."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _log10_tail_of_x(x: Column) -> Column:
-    two_x2 = 2.0 * x * x
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_SERIES_TERMS)),
-        F.struct(x.alias("t"), x.alias("s")),
-        lambda acc, n: F.struct(
-            (acc["t"] * two_x2 / (2 * n + 1)).alias("t"),
-            (acc["s"] + acc["t"] * two_x2 / (2 * n + 1)).alias("s")),
-        lambda acc: acc["s"])
-    erf = (2.0 / math.sqrt(math.pi)) * F.exp(-x * x) * series
-    small = F.lit(0.0) - F.log10(F.lit(1.0) - erf)
-    fraction = F.aggregate(
-        F.sequence(F.lit(_FRACTION_DEPTH), F.lit(1), F.lit(-1)),
-        x,
-        lambda c, n: x + (n / 2.0) / c)
-    large = (x * x + F.log(fraction * math.sqrt(math.pi))) / math.log(10.0)
-    return F.when(x < 2.0, small).otherwise(large)
-
-
-def chi2_log10_sf(stat: Column) -> Column:
-    """``-log10 P(chi2_1 > stat)``, capped at ``MAX_LOG10P``; null for null/NaN stat."""
-    usable = stat.isNotNull() & ~F.isnan(stat)
-    value = _let(F.sqrt(F.greatest(stat, F.lit(0.0)) / 2.0), _log10_tail_of_x)
-    return F.when(usable, F.least(value, F.lit(MAX_LOG10P)) + F.lit(0.0))
+def chi2_log10_sf_sql(stat: str) -> str:
+    """SQL text of :func:`chi2_log10_sf` for the SQL expression ``stat``."""
+    series = (f"aggregate(sequence(1, {_SERIES_TERMS}), named_struct('t', x, 's', x), "
+              "(acc, n) -> named_struct('t', acc.t * 2D * x * x / (2 * n + 1), "
+              "'s', acc.s + acc.t * 2D * x * x / (2 * n + 1)), acc -> acc.s)")
+    small = f"0D - log10(1D - {2.0 / math.sqrt(math.pi)!r}D * exp(-x * x) * {series})"
+    fraction = f"aggregate(sequence({_FRACTION_DEPTH}, 1, -1), x, (c, n) -> x + (n / 2D) / c)"
+    large = f"(x * x + ln({fraction} * {math.sqrt(math.pi)!r}D)) / {math.log(10.0)!r}D"
+    tail = f"transform(array(sqrt(greatest({stat}, 0D) / 2D)), x -> CASE WHEN x < 2D THEN {small} ELSE {large} END)[0]"
+    return (f"CASE WHEN ({stat}) IS NOT NULL AND NOT isnan({stat}) "
+            f"THEN least({tail}, {MAX_LOG10P!r}D) + 0D END")
+
+
+def chi2_log10_sf(stat: str) -> Column:
+    """``-log10 P(chi2_1 > stat)`` of the column named ``stat``, capped at ``MAX_LOG10P``.
+
+    Null where the statistic is null or NaN (NaN would otherwise rank above
+    every number and pass as the strongest hit).
+    """
+    return F.expr(chi2_log10_sf_sql("`" + stat.replace("`", "``") + "`"))

@@ -37,22 +37,6 @@ DEFAULT_TOLERANCE = 1e-10
 DEFAULT_MAX_ITER = 100
 MAX_STEP = 2.0
 
-_INF = float("inf")
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda binding)."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(_INF))
-
-
-def _sigmoid(x: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
-
-
 def softplus(x: Column) -> Column:
     """``ln(1 + exp(x))`` without overflow."""
     return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
@@ -80,19 +64,6 @@ def valid_inputs(f1: Column, n1: Column, f0: Column, n0: Column) -> Column:
             & (n1 >= 1) & (n0 >= 1))
 
 
-def _moments(f: Column, n1: Column, n0: Column) -> Column:
-    """Constants of one fit, bound once: weights, pi, N, and the start alpha."""
-    N = (n1 + n0).cast("double")
-    return F.struct(
-        ((1.0 - f) * (1.0 - f)).alias("w0"),
-        (2.0 * f * (1.0 - f)).alias("w1"),
-        (f * f).alias("w2"),
-        (n1.cast("double") / N).alias("pi"),
-        N.alias("N"),
-        F.log(n1.cast("double") / n0.cast("double")).alias("alpha0"),
-    )
-
-
 def no_finite_estimate(f1: Column, n1: Column, f0: Column, n0: Column) -> Column:
     """True when the ordinary maximum-likelihood estimate does not exist.
 
@@ -116,108 +87,121 @@ def no_finite_estimate(f1: Column, n1: Column, f0: Column, n0: Column) -> Column
     return ~((count > low + eps) & (count < high - eps))
 
 
-def _state(a: Column, b: Column, done: Column, failed: Column, it: Column) -> Column:
-    return F.struct(a.alias("a"), b.alias("b"), done.alias("done"),
-                    failed.alias("failed"), it.alias("it"))
+def _sig(x: str) -> str:
+    return f"(1D / (1D + exp(-({x}))))"
 
 
-def _probabilities(a: Column, b: Column) -> Column:
-    return F.struct(
-        _sigmoid(a).alias("p0"), _sigmoid(a + b).alias("p1"), _sigmoid(a + 2.0 * b).alias("p2"),
-        _sigmoid(-a).alias("q0"), _sigmoid(-(a + b)).alias("q1"), _sigmoid(-(a + 2.0 * b)).alias("q2"))
+def _state_sql(a: str, b: str, done: str, failed: str, it: str) -> str:
+    return f"named_struct('a', {a}, 'b', {b}, 'done', {done}, 'failed', {failed}, 'it', {it})"
 
 
-def _information(C: Column, P: Column, firth: bool) -> Column:
-    """Per-person moments at the current point."""
-    w0, w1, w2 = C["w0"], C["w1"], C["w2"]
-    v0, v1, v2 = P["p0"] * P["q0"], P["p1"] * P["q1"], P["p2"] * P["q2"]
+def _finite_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) < double('inf'))"
+
+
+def _probabilities_sql(s: str) -> str:
+    a, b = f"{s}.a", f"{s}.b"
+    return ("named_struct("
+            f"'p0', {_sig(a)}, 'p1', {_sig(f'{a} + {b}')}, 'p2', {_sig(f'{a} + 2D * {b}')}, "
+            f"'q0', {_sig(f'-{a}')}, 'q1', {_sig(f'-({a} + {b})')}, 'q2', {_sig(f'-({a} + 2D * {b})')})")
+
+
+def _moments_sql(c: str, p: str, firth: bool) -> str:
+    """Per-person moments at the current point, from probabilities ``p``."""
+    v0, v1, v2 = f"{p}.p0 * {p}.q0", f"{p}.p1 * {p}.q1", f"{p}.p2 * {p}.q2"
+    w0, w1, w2 = f"{c}.w0", f"{c}.w1", f"{c}.w2"
     fields = [
-        (w0 * v0 + w1 * v1 + w2 * v2).alias("e0"),
-        (w1 * v1 + 2.0 * w2 * v2).alias("e1"),
-        (w1 * v1 + 4.0 * w2 * v2).alias("e2"),
-        (w0 * P["p0"] + w1 * P["p1"] + w2 * P["p2"]).alias("m0"),
-        (w1 * P["p1"] + 2.0 * w2 * P["p2"]).alias("m1"),
+        ("e0", f"{w0} * {v0} + {w1} * {v1} + {w2} * {v2}"),
+        ("e1", f"{w1} * {v1} + 2D * {w2} * {v2}"),
+        ("e2", f"{w1} * {v1} + 4D * {w2} * {v2}"),
+        ("m0", f"{w0} * {p}.p0 + {w1} * {p}.p1 + {w2} * {p}.p2"),
+        ("m1", f"{w1} * {p}.p1 + 2D * {w2} * {p}.p2"),
     ]
     if firth:
-        u0 = w0 * v0 * (1.0 - 2.0 * P["p0"])
-        u1 = w1 * v1 * (1.0 - 2.0 * P["p1"])
-        u2 = w2 * v2 * (1.0 - 2.0 * P["p2"])
-        fields += [
-            (u0 + u1 + u2).alias("t0"),
-            (u1 + 2.0 * u2).alias("t1"),
-            (u1 + 4.0 * u2).alias("t2"),
-            (u1 + 8.0 * u2).alias("t3"),
-        ]
-    return F.struct(*fields)
-
-
-def _step(C: Column, target1: Column, state: Column, firth: bool, tol: float) -> Column:
-    """One damped Newton (Fisher-scoring) step from ``state``."""
-    a, b = state["a"], state["b"]
-
-    def with_moments(M):
-        e0, e1, e2 = M["e0"], M["e1"], M["e2"]
-        D = e0 * e2 - e1 * e1
-        ua = C["pi"] - M["m0"]
-        ub = target1 - M["m1"]
-        if firth:
-            ua = ua + F.try_divide(M["t0"] * e2 + M["t2"] * e0 - 2.0 * M["t1"] * e1, 2.0 * D * C["N"])
-            ub = ub + F.try_divide(M["t1"] * e2 + M["t3"] * e0 - 2.0 * M["t2"] * e1, 2.0 * D * C["N"])
-        delta = F.struct(
-            F.try_divide(e2 * ua - e1 * ub, D).alias("da"),
-            F.try_divide(e0 * ub - e1 * ua, D).alias("db"))
-
-        def apply(S):
-            da, db = S["da"], S["db"]
-            size = F.greatest(F.abs(da), F.abs(db))
-            scale = F.when(size > MAX_STEP, F.lit(MAX_STEP) / size).otherwise(F.lit(1.0))
-            bad = ~(_finite(da) & _finite(db)) | ~(D > 0.0)
-            return F.when(bad, _state(a, b, F.lit(False), F.lit(True), state["it"] + 1)).otherwise(
-                _state(a + scale * da, b + scale * db, size <= tol, F.lit(False), state["it"] + 1))
-
-        return _let(delta, apply)
-
-    return _let(_information(C, _probabilities(a, b), firth), with_moments)
-
-
-def _finish(C: Column, state: Column) -> Column:
-    """Estimates and the (unpenalised) standard error at the final point."""
-    def with_moments(M):
-        D = M["e0"] * M["e2"] - M["e1"] * M["e1"]
-        se = F.sqrt(F.try_divide(M["e0"], C["N"] * D))
-        ok = state["done"] & ~state["failed"] & _finite(state["a"]) & _finite(state["b"]) & _finite(se)
-        return F.struct(
-            F.when(ok, state["a"]).alias("alpha"),
-            F.when(ok, state["b"]).alias("beta"),
-            F.when(ok, se).alias("se"),
-            ok.alias("converged"),
-            state["it"].alias("iterations"))
-    return _let(_information(C, _probabilities(state["a"], state["b"]), False), with_moments)
-
-
-def fit_additive_logistic(f1: Column, n1: Column, f0: Column, n0: Column, *,
-                          firth: bool = False, tol: float = DEFAULT_TOLERANCE,
+        u0 = f"({w0} * {v0} * (1D - 2D * {p}.p0))"
+        u1 = f"({w1} * {v1} * (1D - 2D * {p}.p1))"
+        u2 = f"({w2} * {v2} * (1D - 2D * {p}.p2))"
+        fields += [("t0", f"{u0} + {u1} + {u2}"), ("t1", f"{u1} + 2D * {u2}"),
+                   ("t2", f"{u1} + 4D * {u2}"), ("t3", f"{u1} + 8D * {u2}")]
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields) + ")"
+
+
+def _let_sql(value: str, var: str, body: str) -> str:
+    """Evaluate ``value`` once as lambda variable ``var`` inside ``body``."""
+    return f"transform(array({value}), {var} -> {body})[0]"
+
+
+def _step_sql(c: str, s: str, firth: bool, tol: float) -> str:
+    """One damped Newton (Fisher-scoring) step from state ``s``."""
+    ua, ub = f"{c}.pi - m.m0", f"{c}.t1 - m.m1"
+    if firth:
+        ua += f" + try_divide(m.t0 * m.e2 + m.t2 * m.e0 - 2D * m.t1 * m.e1, 2D * d.D * {c}.N)"
+        ub += f" + try_divide(m.t1 * m.e2 + m.t3 * m.e0 - 2D * m.t2 * m.e1, 2D * d.D * {c}.N)"
+    cap = f"{MAX_STEP!r}D"
+    scale = f"(CASE WHEN z > {cap} THEN {cap} / z ELSE 1D END)"
+    moved = _state_sql(f"{s}.a + {scale} * u.da", f"{s}.b + {scale} * u.db",
+                       f"z <= {tol!r}D", "false", f"{s}.it + 1")
+    stuck = _state_sql(f"{s}.a", f"{s}.b", "false", "true", f"{s}.it + 1")
+    update = _let_sql(
+        "named_struct('da', try_divide(m.e2 * d.ua - m.e1 * d.ub, d.D), "
+        "'db', try_divide(m.e0 * d.ub - m.e1 * d.ua, d.D))",
+        "u",
+        f"CASE WHEN NOT ({_finite_sql('u.da')} AND {_finite_sql('u.db')} AND d.D > 0D) "
+        f"THEN {stuck} ELSE {_let_sql('greatest(abs(u.da), abs(u.db))', 'z', moved)} END")
+    det = _let_sql("m.e0 * m.e2 - m.e1 * m.e1", "det",
+                   _let_sql(f"named_struct('D', det, 'ua', {ua.replace('d.D', 'det')}, "
+                            f"'ub', {ub.replace('d.D', 'det')})", "d", update))
+    return _let_sql(_probabilities_sql(s), "p", _let_sql(_moments_sql(c, "p", firth), "m", det))
+
+
+def _finish_sql(c: str, s: str) -> str:
+    """Estimates and the (unpenalised) standard error at the final state ``s``."""
+    se = f"sqrt(try_divide(m.e0, {c}.N * (m.e0 * m.e2 - m.e1 * m.e1)))"
+    body = _let_sql(
+        se, "se",
+        _let_sql(f"{s}.done AND NOT {s}.failed AND {_finite_sql(f'{s}.a')} AND "
+                 f"{_finite_sql(f'{s}.b')} AND {_finite_sql('se')}", "ok",
+                 "named_struct('alpha', CASE WHEN ok THEN " + f"{s}.a END, 'beta', CASE WHEN ok THEN "
+                 f"{s}.b END, 'se', CASE WHEN ok THEN se END, 'converged', ok, 'iterations', {s}.it)"))
+    return _let_sql(_probabilities_sql(s), "p", _let_sql(_moments_sql(c, "p", False), "m", body))
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def fit_sql(f1: str, n1: str, f0: str, n0: str, *, firth: bool = False,
+            tol: float = DEFAULT_TOLERANCE, max_iter: int = DEFAULT_MAX_ITER) -> str:
+    """SQL text of :func:`fit_additive_logistic` over the named columns."""
+    F1, N1, F0, N0 = _q(f1), _q(n1), _q(f0), _q(n0)
+    N = f"CAST({N1} + {N0} AS DOUBLE)"
+    pi = f"(CAST({N1} AS DOUBLE) / {N})"
+    f = f"({pi} * {F1} + (1D - {pi}) * {F0})"
+    consts = (f"named_struct('w0', (1D - {f}) * (1D - {f}), 'w1', 2D * {f} * (1D - {f}), "
+              f"'w2', {f} * {f}, 'pi', {pi}, 'N', {N}, "
+              f"'a0', ln(CAST({N1} AS DOUBLE) / CAST({N0} AS DOUBLE)), 't1', 2D * {pi} * {F1})")
+    start = _state_sql("c.a0", "0D", "false", "false", "0")
+    # Steps run in blocks: a converged row skips whole blocks with one check.
+    block = max(1, int(round(max_iter ** 0.5)))
+    blocks = -(-int(max_iter) // block)
+    inner = (f"aggregate(sequence(1, {block}), s, (t, j) -> CASE WHEN t.done OR t.failed "
+             f"OR t.it >= {int(max_iter)} THEN t ELSE {_step_sql('c', 't', firth, tol)} END)")
+    fold = (f"aggregate(sequence(1, {blocks}), {start}, "
+            f"(s, i) -> CASE WHEN s.done OR s.failed THEN s ELSE {inner} END)")
+    return _let_sql(consts, "c", _let_sql(fold, "s", _finish_sql("c", "s")))
+
+
+def fit_additive_logistic(f1, n1, f0, n0, *, firth: bool = False, tol: float = DEFAULT_TOLERANCE,
                           max_iter: int = DEFAULT_MAX_ITER) -> Column:
     """Struct ``(alpha, beta, se, converged, iterations)`` of the per-variant fit.
 
-    Callers gate invalid, untestable and (for the ordinary fit) separated rows
-    before calling, so the fold only runs on rows that have an estimate.
-    ``alpha``, ``beta`` and ``se`` are null when the solver does not converge
-    within ``max_iter`` steps.
+    Arguments are column names.  Callers gate invalid, untestable and (for the
+    ordinary fit) separated rows before calling, so the fold only runs on rows
+    that have an estimate.  ``alpha``, ``beta`` and ``se`` are null when the
+    solver does not converge within ``max_iter`` steps.  The fold is built as
+    one SQL expression so that the JVM parses it in a single call.
     """
-    f = pooled_frequency(f1, n1, f0, n0)
-    target1 = 2.0 * (n1.cast("double") / (n1 + n0).cast("double")) * f1
-
-    def run(C):
-        start = _state(C["alpha0"], F.lit(0.0), F.lit(False), F.lit(False), F.lit(0))
-        final = F.aggregate(
-            F.sequence(F.lit(1), F.lit(max_iter)),
-            start,
-            lambda s, _: F.when(s["done"] | s["failed"], s).otherwise(
-                _step(C, target1, s, firth, tol)))
-        return _let(final, lambda s: _finish(C, s))
-
-    return _let(_moments(f, n1, n0), run)
+    return F.expr(fit_sql(f1, n1, f0, n0, firth=firth, tol=tol, max_iter=max_iter))
 
 
 def log_likelihood(alpha: Column, beta: Column, f1: Column, n1: Column, n0: Column,

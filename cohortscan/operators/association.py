@@ -90,7 +90,7 @@ def _fit(df: DataFrame, min_maf: float, firth: bool, tol: float, max_iter: int)
     """
     f1, n1, f0, n0 = _inputs(df)
     status = status_column(min_maf, firth)
-    fit = fit_additive_logistic(f1, n1, f0, n0, firth=firth, tol=tol, max_iter=max_iter)
+    fit = fit_additive_logistic("FreqCases", "Ncases", "FreqControls", "Ncontrols", firth=firth, tol=tol, max_iter=max_iter)
     empty = F.struct(*(F.lit(None).cast(t).alias(n) for n, t in (
         ("alpha", "double"), ("beta", "double"), ("se", "double"),
         ("converged", "boolean"), ("iterations", "int"))))
@@ -128,7 +128,7 @@ def wald_test(fits: DataFrame) -> DataFrame:
     """Add ``wald = (Beta/SE)^2`` and its 1-df chi-square ``log10p``."""
     stat = F.when(F.col("Beta").isNotNull() & F.col("SE").isNotNull(),
                   F.pow(F.col("Beta") / F.col("SE"), 2.0))
-    return fits.withColumn("wald", stat).withColumn("log10p", chi2_log10_sf(F.col("wald")))
+    return fits.withColumn("wald", stat).withColumn("log10p", chi2_log10_sf("wald"))
 
 
 def _lrt_statistic(form: str) -> Column:
@@ -162,7 +162,7 @@ def lrt_test(fits: DataFrame, form: str = "standard") -> DataFrame:
     if form not in LRT_FORMS:
         raise ValueError(f"form must be one of {LRT_FORMS}")
     return fits.withColumn("lrt", _lrt_statistic(form)).withColumn(
-        "log10p", chi2_log10_sf(F.col("lrt")))
+        "log10p", chi2_log10_sf("lrt"))
 
 
 def standardize_effects(results: DataFrame) -> DataFrame:
