@@ -52,6 +52,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
@@ -109,3 +114,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """``(folder, file-name filter)`` for streaming the table stored at ``path``.
+
+    File stream sources watch folders; a table stored as one file is watched
+    through its folder with a filter on its name.
+    """
+    if is_file(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return parent, name
+    return path, None
