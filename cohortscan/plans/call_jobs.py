@@ -135,3 +135,137 @@ def validate_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     quality.write_checked(quality.classify_calls(calls), f"{out}/clean", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select(
         "a_id", "sample_id", "type", "batch", "loaded_at", "reason")
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views ------------------------
+# Each constant states, in plain SQL, what the job of the same subject returns
+# with its default parameters; tests compare the Spark job with it.
+
+_CLEAN_MEMBERS = r"""
+clean AS (
+  SELECT DISTINCT cohort, regexp_replace(sample_id, '^\s+|\s+$', '', 'g') AS sample_id
+  FROM cohort_members),
+members AS (SELECT cohort, sample_id FROM clean WHERE sample_id <> '')"""
+
+COHORT_MEMBER_IDS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT sample_id FROM members WHERE cohort = 'ever_smokers'"""
+
+EVER_SMOKER_IDS_SQL = """SELECT CAST(eid AS VARCHAR) AS sample_id FROM participants WHERE smoking = 'Ever'"""
+
+COHORT_CHECK_SQL = f"""WITH {_CLEAN_MEMBERS},
+known AS (SELECT DISTINCT CAST(eid AS VARCHAR) AS sample_id FROM participants),
+flags AS (
+  SELECT m.sample_id, bool_or(m.cohort = 'ever_smokers') AS in_case,
+         bool_or(m.cohort = 'never_smokers') AS in_control,
+         bool_or(k.sample_id IS NOT NULL) AS is_known
+  FROM members m LEFT JOIN known k ON k.sample_id = m.sample_id
+  WHERE m.cohort IN ('ever_smokers', 'never_smokers')
+  GROUP BY m.sample_id)
+SELECT
+  coalesce((SELECT a.database = b.database FROM cohorts a, cohorts b
+            WHERE a.cohort = 'ever_smokers' AND b.cohort = 'never_smokers'), false) AS same_database,
+  count(*) FILTER (WHERE in_case) AS cases,
+  count(*) FILTER (WHERE in_control) AS controls,
+  count(*) FILTER (WHERE in_case AND NOT is_known) AS cases_unknown,
+  count(*) FILTER (WHERE in_control AND NOT is_known) AS controls_unknown,
+  count(*) FILTER (WHERE in_case AND in_control) AS overlap
+FROM flags"""
+
+COHORT_SIZES_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT c.cohort, count(m.sample_id) AS size
+FROM cohorts c LEFT JOIN members m ON m.cohort = c.cohort
+GROUP BY c.cohort"""
+
+COHORT_OVERLAP_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT sample_id FROM members WHERE cohort = 'ever_smokers'
+INTERSECT
+SELECT sample_id FROM members WHERE cohort = 'never_smokers'"""
+
+UNKNOWN_MEMBERS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT cohort, sample_id FROM members
+WHERE sample_id NOT IN (SELECT CAST(eid AS VARCHAR) FROM participants)"""
+
+WITHDRAWN_MEMBERS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT cohort, sample_id FROM members
+WHERE sample_id IN (SELECT CAST(eid AS VARCHAR) FROM participants WHERE withdrawn)"""
+
+CALL_DOSAGE_SQL = """SELECT a_id, sample_id, CASE WHEN type = 'hom' THEN 2 ELSE 1 END AS dosage
+FROM genotype_calls WHERE a_id IS NOT NULL"""
+
+COHORT_CALLS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT * FROM genotype_calls
+WHERE sample_id IN (SELECT sample_id FROM members WHERE cohort = 'ever_smokers')"""
+
+COHORT_ALLELE_COUNTS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT a_id, sum(CASE WHEN type = 'hom' THEN 2 ELSE 1 END) AS ac
+FROM genotype_calls
+WHERE a_id IS NOT NULL AND sample_id IN (SELECT sample_id FROM members WHERE cohort = 'ever_smokers')
+GROUP BY a_id"""
+
+_CASE_CONTROL_COUNTS = f"""{_CLEAN_MEMBERS},
+sizes AS (
+  SELECT count(*) FILTER (WHERE cohort = 'ever_smokers') AS n1,
+         count(*) FILTER (WHERE cohort = 'never_smokers') AS n0 FROM members),
+counts AS (
+  SELECT g.a_id,
+         sum(CASE WHEN m.cohort = 'ever_smokers' THEN (CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) END) AS case_ac,
+         sum(CASE WHEN m.cohort = 'never_smokers' THEN (CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) END) AS control_ac
+  FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
+  WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
+  GROUP BY g.a_id)"""
+
+CASE_CONTROL_FREQUENCIES_SQL = f"""WITH {_CASE_CONTROL_COUNTS}
+SELECT a_id AS Variant,
+       CAST(case_ac AS DOUBLE) / CAST(2 * n1 AS DOUBLE) AS FreqCases, n1 AS Ncases,
+       CAST(control_ac AS DOUBLE) / CAST(2 * n0 AS DOUBLE) AS FreqControls, n0 AS Ncontrols
+FROM counts, sizes
+WHERE case_ac IS NOT NULL AND control_ac IS NOT NULL"""
+
+EITHER_COHORT_FREQUENCIES_SQL = f"""WITH {_CASE_CONTROL_COUNTS}
+SELECT a_id AS Variant,
+       CAST(coalesce(case_ac, 0) AS DOUBLE) / CAST(2 * n1 AS DOUBLE) AS FreqCases, n1 AS Ncases,
+       CAST(coalesce(control_ac, 0) AS DOUBLE) / CAST(2 * n0 AS DOUBLE) AS FreqControls, n0 AS Ncontrols
+FROM counts, sizes
+WHERE case_ac IS NOT NULL OR control_ac IS NOT NULL"""
+
+CARRIERS_PER_COHORT_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT g.a_id, m.cohort, count(DISTINCT g.sample_id) AS carriers, count(*) AS calls
+FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
+WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
+GROUP BY g.a_id, m.cohort"""
+
+BATCH_ALLELE_COUNTS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT g.batch, g.a_id, m.cohort, sum(CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) AS alleles
+FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
+WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
+GROUP BY g.batch, g.a_id, m.cohort"""
+
+COHORT_ALLELE_AND_CALL_COUNTS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT g.a_id, m.cohort, sum(CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) AS alleles, count(*) AS calls
+FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
+WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
+GROUP BY g.a_id, m.cohort"""
+
+COHORT_ALLELE_TOTALS_SQL = f"""WITH {_CLEAN_MEMBERS}
+SELECT g.a_id, m.cohort, sum(CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) AS alleles
+FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
+WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
+GROUP BY g.a_id, m.cohort"""
+
+CALL_TYPE_PROFILE_SQL = """SELECT type, count(*) AS calls, CASE WHEN type = 'hom' THEN 2 ELSE 1 END AS dosage
+FROM genotype_calls WHERE a_id IS NOT NULL GROUP BY type"""
+
+REPEATED_CALLS_SQL = """SELECT a_id, sample_id, count(*) AS n, count(DISTINCT type) AS types
+FROM genotype_calls WHERE a_id IS NOT NULL
+GROUP BY a_id, sample_id HAVING count(*) > 1"""
+
+GENOTYPE_COLUMNS_SQL = """SELECT a_id, sample_id, type FROM genotype_calls"""
+
+VALID_VARIANT_RE2 = "(?:[1-9]|1[0-9]|2[0-2]|X|Y|MT)_[0-9]+_[ACGTN]+_[ACGTN]+"
+
+QUARANTINED_CALLS_SQL = f"""SELECT * FROM (
+  SELECT a_id, sample_id, type, batch, loaded_at,
+         CASE WHEN a_id IS NULL THEN 'null_variant'
+              WHEN NOT regexp_full_match(a_id, '{VALID_VARIANT_RE2}') THEN 'bad_variant'
+              WHEN type IS NULL OR type NOT IN ('het', 'hom', 'hemi') THEN 'bad_type' END AS reason
+  FROM genotype_calls) WHERE reason IS NOT NULL"""

@@ -16,6 +16,7 @@ from cohortscan.operators import hits as hit_ops
 from cohortscan.operators import manhattan as mh
 from cohortscan.operators import quality
 from cohortscan.operators.releases import latest_releases
+from cohortscan.plans import sql_model
 from cohortscan.sources import storage
 from cohortscan.sources.results import read_results as _read_results
 from cohortscan.sources.results import write_results as _write_results
@@ -193,3 +194,140 @@ def annotate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chromosome_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit_ops.chromosome_hit_counts(summary_scan_all_studies(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views ------------------------
+# Each constant states, in plain SQL, what the job of the same subject returns
+# with its default parameters; tests compare the Spark job with it.
+
+_FREQ = ["Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols"]
+_FREQ_LIST = ", ".join(_FREQ)
+_STUDY_ROWS = f"SELECT {_FREQ_LIST} FROM summary_freqs WHERE study = '{STUDY}'"
+_POOLED = "(CAST(Ncases AS DOUBLE) / CAST(Ncases + Ncontrols AS DOUBLE))"
+_INPUTS_OK = ("FreqCases IS NOT NULL AND NOT isnan(FreqCases) AND FreqControls IS NOT NULL "
+              "AND NOT isnan(FreqControls) AND Ncases IS NOT NULL AND Ncontrols IS NOT NULL "
+              "AND Ncases + Ncontrols > 0")
+
+STUDY_POOLED_FREQUENCIES_SQL = f"""SELECT {_FREQ_LIST},
+  CASE WHEN {_INPUTS_OK} THEN {_POOLED} * FreqCases + (1.0 - {_POOLED}) * FreqControls END AS FreqPooled
+FROM ({_STUDY_ROWS})"""
+
+CONTROL_FROM_POOLED_SQL = f"""SELECT Variant, FreqCases, Ncases, Ncontrols, FreqPooled,
+  CASE WHEN FreqCases IS NOT NULL AND NOT isnan(FreqCases) AND FreqPooled IS NOT NULL
+            AND NOT isnan(FreqPooled) AND Ncases IS NOT NULL AND Ncontrols > 0 AND Ncases + Ncontrols > 0
+       THEN (FreqPooled - {_POOLED} * FreqCases) / (1.0 - {_POOLED}) END AS FreqControls
+FROM ({STUDY_POOLED_FREQUENCIES_SQL})"""
+
+STUDY_MAF_GATE_SQL = f"""SELECT {_FREQ_LIST},
+  coalesce(CASE WHEN {_INPUTS_OK} THEN
+    ({_POOLED} * FreqCases + (1.0 - {_POOLED}) * FreqControls) >= 0.001
+    AND 1.0 - ({_POOLED} * FreqCases + (1.0 - {_POOLED}) * FreqControls) >= 0.001 END, false) AS tested
+FROM ({_STUDY_ROWS})"""
+
+STUDY_FITS_SQL = f"SELECT {_FREQ_LIST}, Alpha, Beta, SE FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.0)})"
+
+SEPARATED_ROWS_SQL = f"""SELECT {_FREQ_LIST} FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.0)})
+WHERE status = 'separated'"""
+
+STUDY_WALD_SQL = f"""SELECT {_FREQ_LIST}, Beta, SE, stat AS wald, log10p
+FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.0)})"""
+
+STUDY_LRT_SQL = f"""SELECT {_FREQ_LIST}, Beta, SE, stat AS lrt, log10p
+FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.0, 'lrt', 'standard')})"""
+
+STUDY_LEGACY_LRT_SQL = f"""SELECT {_FREQ_LIST}, Beta, SE, stat AS lrt, log10p
+FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.0, 'lrt', 'legacy')})"""
+
+STUDY_SCAN_SQL = f"""SELECT {_FREQ_LIST}, Beta, SE, log10p
+FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.001)})"""
+
+STANDARDIZED_STUDY_SCAN_SQL = f"""SELECT {_FREQ_LIST}, Beta, SE, log10p
+FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.001, standardized=True)})"""
+
+ALL_ROWS_SCAN_SQL = f"""SELECT study, {_FREQ_LIST}, Beta, SE, log10p
+FROM ({sql_model.fitted(f"SELECT study, {_FREQ_LIST} FROM summary_freqs", ["study"] + _FREQ, 0.001)})"""
+
+STUDY_STATUS_COUNTS_SQL = f"""SELECT status, count(*) AS n
+FROM ({sql_model.fitted(_STUDY_ROWS, _FREQ, 0.001)}) GROUP BY status"""
+
+CURRENT_RELEASES_SQL = f"""SELECT study, {_FREQ_LIST}, released_at FROM summary_freqs
+WHERE Variant IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY study, Variant
+  ORDER BY released_at DESC, FreqCases DESC, Ncases DESC, FreqControls DESC, Ncontrols DESC) = 1"""
+
+CURRENT_SCAN_SQL = f"""SELECT study, {_FREQ_LIST}, Beta, SE, log10p
+FROM ({sql_model.fitted(f"SELECT study, {_FREQ_LIST} FROM ({CURRENT_RELEASES_SQL})",
+                        ["study"] + _FREQ, 0.001)})"""
+
+QUARANTINED_FREQUENCIES_SQL = f"""SELECT * FROM (
+  SELECT study, {_FREQ_LIST}, released_at,
+    CASE WHEN Variant IS NULL THEN 'null_variant'
+         WHEN NOT regexp_full_match(Variant, '{sql_model.VALID_VARIANT_RE2}') THEN 'bad_variant'
+         WHEN FreqCases IS NULL OR isnan(FreqCases) OR FreqCases < 0 OR FreqCases > 1
+           OR FreqControls IS NULL OR isnan(FreqControls) OR FreqControls < 0 OR FreqControls > 1
+           THEN 'bad_frequency'
+         WHEN Ncases IS NULL OR Ncontrols IS NULL OR Ncases < 1 OR Ncontrols < 1 THEN 'bad_size' END AS reason
+  FROM summary_freqs) WHERE reason IS NOT NULL"""
+
+TESTED_RESULTS_SQL = f"SELECT * FROM ({STUDY_SCAN_SQL}) WHERE log10p IS NOT NULL AND NOT isnan(log10p)"
+
+PARSED_RESULTS_SQL = f"""SELECT {_FREQ_LIST}, Beta, SE, log10p,
+  CASE WHEN len(p) = 4 THEN p[1] END AS CHR,
+  CASE WHEN len(p) = 4 AND regexp_full_match(p[2], '[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS BP,
+  CASE WHEN len(p) = 4 THEN p[3] END AS REF,
+  CASE WHEN len(p) = 4 THEN p[4] END AS ALT
+FROM (SELECT *, string_split(Variant, '_') AS p FROM ({STUDY_SCAN_SQL}))"""
+
+NON_SEX_CHROMOSOME_RESULTS_SQL = f"""SELECT * FROM ({PARSED_RESULTS_SQL})
+WHERE CHR IS NULL OR CHR NOT IN ('X', 'Y')"""
+
+_AUTOSOMES = ", ".join(f"'{i}'" for i in range(1, 23))
+
+
+def plot_points_sql(results_sql: str, n: int = 10000) -> str:
+    kept = f"""SELECT {_FREQ_LIST}, Beta, SE, log10p, CAST(p[1] AS INTEGER) AS CHR,
+         CAST(p[2] AS BIGINT) AS BP, p[3] AS REF, p[4] AS ALT
+  FROM (SELECT *, string_split(Variant, '_') AS p FROM ({results_sql}))
+  WHERE log10p IS NOT NULL AND NOT isnan(log10p) AND len(p) = 4 AND p[1] IN ({_AUTOSOMES})
+    AND regexp_full_match(p[2], '[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL"""
+    return f"""WITH kept AS ({kept}),
+offsets AS (
+  SELECT CHR, max(BP) AS max_bp,
+         coalesce(sum(max(BP)) OVER (ORDER BY CHR ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS "offset"
+  FROM kept GROUP BY CHR),
+thinned AS (
+  SELECT * FROM kept WHERE log10p > 1.3
+  UNION ALL
+  (SELECT * FROM kept WHERE log10p <= 1.3 ORDER BY md5(concat_ws('|', Variant, Beta, SE)) LIMIT {n}))
+SELECT t.*, t.BP + o."offset" AS x FROM thinned t JOIN offsets o ON o.CHR = t.CHR
+ORDER BY t.CHR, t.BP, t.Variant"""
+
+
+CHROMOSOME_OFFSETS_SQL = f"""WITH kept AS (
+  SELECT CAST(p[1] AS INTEGER) AS CHR, CAST(p[2] AS BIGINT) AS BP
+  FROM (SELECT *, string_split(Variant, '_') AS p FROM ({STUDY_SCAN_SQL}))
+  WHERE log10p IS NOT NULL AND NOT isnan(log10p) AND len(p) = 4 AND p[1] IN ({_AUTOSOMES})
+    AND regexp_full_match(p[2], '[0-9]+'))
+SELECT CHR, max(BP) AS max_bp,
+       coalesce(sum(max(BP)) OVER (ORDER BY CHR ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS "offset"
+FROM kept GROUP BY CHR"""
+
+STUDY_PLOT_POINTS_SQL = plot_points_sql(STUDY_SCAN_SQL)
+
+THINNED_RESULTS_SQL = f"""SELECT * FROM ({TESTED_RESULTS_SQL}) WHERE log10p > 1.3
+UNION ALL
+(SELECT * FROM ({TESTED_RESULTS_SQL}) WHERE log10p <= 1.3
+ ORDER BY md5(concat_ws('|', Variant, Beta, SE)) LIMIT 10000)"""
+
+TOP_HITS_SQL = f"""SELECT study, CAST(rank AS INTEGER) AS rank, Variant, Beta, SE, log10p FROM (
+  SELECT *, row_number() OVER (PARTITION BY study ORDER BY log10p DESC, Variant ASC) AS rank
+  FROM ({CURRENT_SCAN_SQL}) WHERE log10p IS NOT NULL) WHERE rank <= 10"""
+
+SUGGESTIVE_HITS_SQL = f"SELECT * FROM ({CURRENT_SCAN_SQL}) WHERE log10p > 1.3"
+
+ANNOTATED_HITS_SQL = f"""SELECT h.study, h.Variant, h.log10p, a.rsid, a.allele_type
+FROM ({SUGGESTIVE_HITS_SQL}) h LEFT JOIN alleles a ON a.a_id = h.Variant"""
+
+CHROMOSOME_HIT_COUNTS_SQL = f"""SELECT study, split_part(Variant, '_', 1) AS CHR, count(*) AS variants,
+  count(log10p) AS tested, count(*) FILTER (WHERE log10p > 1.3) AS hits
+FROM ({CURRENT_SCAN_SQL}) GROUP BY study, split_part(Variant, '_', 1)"""

@@ -49,7 +49,9 @@ def write_results(results: DataFrame, path: str, columns: list[str] | None = Non
         raise FileExistsError(path)
     work = f"{path}.parts"
     (_with_nan_markers(results.select(*cols)).repartition(1)
-     .write.option("header", True).csv(work))
+     .write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(work))
     parts = [n for n in storage.list_names(spark, work) if n.startswith("part-") and n.endswith(".csv")]
     if len(parts) != 1:
         raise IOError(f"expected one CSV part in {work}, found {len(parts)}")
@@ -61,6 +63,7 @@ def write_results(results: DataFrame, path: str, columns: list[str] | None = Non
 def read_results(spark: SparkSession, path: str, schema: T.StructType = RESULT_SCHEMA) -> DataFrame:
     """Load a result CSV with the declared schema; ``NaN``/empty/null become null."""
     df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("nanValue", "NaN").csv(path))
     out = []
     for field in schema.fields:
