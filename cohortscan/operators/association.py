@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.chisq import chi2_log10_sf
+from cohortscan.functions.firth_published import published_firth_fit
 from cohortscan.functions.logistic import (
     DEFAULT_MAX_ITER, DEFAULT_TOLERANCE, fit_additive_logistic, log_likelihood,
     no_finite_estimate, pooled_frequency, softplus, valid_inputs,
@@ -32,6 +33,7 @@ from cohortscan.functions.logistic import (
 FREQUENCY_COLUMNS = ["Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols"]
 RESULT_COLUMNS = FREQUENCY_COLUMNS + ["Beta", "SE", "log10p"]
 TESTS = ("wald", "lrt")
+FIRTH_FORMS = ("standard", "published")
 LRT_FORMS = ("standard", "legacy")
 
 
@@ -82,7 +84,8 @@ def status_column(min_maf: float = 0.001, firth: bool = False) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def _fit(df: DataFrame, min_maf: float, firth: bool, tol: float, max_iter: int) -> DataFrame:
+def _fit(df: DataFrame, min_maf: float, firth: bool, tol: float, max_iter: int,
+         firth_form: str = "standard") -> DataFrame:
     """Add ``status`` and the fit struct ``_fit``, expanded through a generator.
 
     The fold is wrapped in ``inline(array(...))`` so that later projections and
@@ -90,7 +93,11 @@ def _fit(df: DataFrame, min_maf: float, firth: bool, tol: float, max_iter: int)
     """
     f1, n1, f0, n0 = _inputs(df)
     status = status_column(min_maf, firth)
-    fit = fit_additive_logistic("FreqCases", "Ncases", "FreqControls", "Ncontrols", firth=firth, tol=tol, max_iter=max_iter)
+    if firth and firth_form == "published":
+        fit = published_firth_fit("FreqCases", "Ncases", "FreqControls", "Ncontrols")
+    else:
+        fit = fit_additive_logistic("FreqCases", "Ncases", "FreqControls", "Ncontrols",
+                                    firth=firth, tol=tol, max_iter=max_iter)
     empty = F.struct(*(F.lit(None).cast(t).alias(n) for n, t in (
         ("alpha", "double"), ("beta", "double"), ("se", "double"),
         ("converged", "boolean"), ("iterations", "int"))))
@@ -103,14 +110,18 @@ def _fit(df: DataFrame, min_maf: float, firth: bool, tol: float, max_iter: int)
 
 def fit_effects(freqs: DataFrame, *, firth: bool = False, min_maf: float = 0.0,
                 tol: float = DEFAULT_TOLERANCE, max_iter: int = DEFAULT_MAX_ITER,
-                keep_status: bool = False) -> DataFrame:
+                keep_status: bool = False, firth_form: str = "standard") -> DataFrame:
     """Add ``Alpha, Beta, SE`` of the per-variant additive logistic fit.
 
     ``min_maf=0`` (the default) applies no frequency gate.  Null estimates mark
     invalid rows, rows with no finite estimate (or, with ``firth=True``, a
-    pooled frequency of 0 or 1) and fits that did not converge.
+    pooled frequency of 0 or 1) and fits that did not converge.  With
+    ``firth_form='published'`` the bias reduction is the published variant of
+    :mod:`cohortscan.functions.firth_published` (its own step budget).
     """
-    out = _fit(freqs, min_maf, firth, tol, max_iter)
+    if firth_form not in FIRTH_FORMS:
+        raise ValueError(f"firth_form must be one of {FIRTH_FORMS}")
+    out = _fit(freqs, min_maf, firth, tol, max_iter, firth_form)
     cols = list(freqs.columns) + [F.col("alpha").alias("Alpha"), F.col("beta").alias("Beta"),
                                   F.col("se").alias("SE")]
     if keep_status:
@@ -175,7 +186,7 @@ def standardize_effects(results: DataFrame) -> DataFrame:
 def associate(freqs: DataFrame, min_maf: float = 0.001, firth: bool = False, test: str = "wald",
               standardized: bool = False, tol: float = DEFAULT_TOLERANCE,
               max_iter: int = DEFAULT_MAX_ITER, lrt_form: str = "standard",
-              keep_status: bool = False) -> DataFrame:
+              keep_status: bool = False, firth_form: str = "standard") -> DataFrame:
     """Frequency table in, result table out: the input columns plus ``Beta, SE, log10p``.
 
     Defaults are the conventional ones: frequency gate 0.001, no bias
@@ -187,7 +198,7 @@ def associate(freqs: DataFrame, min_maf: float = 0.001, firth: bool = False, tes
     if lrt_form not in LRT_FORMS:
         raise ValueError(f"lrt_form must be one of {LRT_FORMS}")
     fitted = fit_effects(freqs, firth=firth, min_maf=min_maf, tol=tol, max_iter=max_iter,
-                         keep_status=True)
+                         keep_status=True, firth_form=firth_form)
     tested = wald_test(fitted) if test == "wald" else lrt_test(fitted, lrt_form)
     if standardized:
         tested = standardize_effects(tested)

@@ -41,6 +41,7 @@ class ScanOptions:
     lrt_form: str = "standard"
     standardized: bool = False
     keep: str = "both"
+    firth_form: str = "standard"
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 
     def validate(self) -> None:
@@ -59,8 +60,8 @@ def associate_cohorts(calls: DataFrame, cohorts: Cohorts, options: ScanOptions =
     freqs = allele_frequencies(calls.select(*GENOTYPE_COLUMNS), cohorts, options.keep,
                                options.max_broadcast_rows)
     return associate(freqs, min_maf=options.min_maf, firth=options.firth, test=options.test,
-                     standardized=options.standardized,
-                     lrt_form=options.lrt_form).select(*RESULT_COLUMNS)
+                     standardized=options.standardized, lrt_form=options.lrt_form,
+                     firth_form=options.firth_form).select(*RESULT_COLUMNS)
 
 
 def case_control_scan(calls: DataFrame, cohort_members: DataFrame, cohorts_table: DataFrame,
@@ -155,5 +156,6 @@ def multi_cohort_scan(calls: DataFrame, cohort_members: DataFrame, cohorts_table
                      F.lit(2.0 * n0)).alias("FreqControls"),
         F.lit(n0).cast("bigint").alias("Ncontrols"))
     res = associate(freqs, min_maf=options.min_maf, firth=options.firth, test=options.test,
-                    standardized=options.standardized, lrt_form=options.lrt_form)
+                    standardized=options.standardized, lrt_form=options.lrt_form,
+                    firth_form=options.firth_form)
     return res.select("case_cohort", *RESULT_COLUMNS), skipped

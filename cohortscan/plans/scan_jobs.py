@@ -54,8 +54,9 @@ def case_control_scan_lrt_standard(spark: SparkSession, tables_dir: str) -> Data
 
 
 def case_control_scan_firth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As :func:`case_control_scan` with bias-reduced (Firth) effects."""
-    return _delivered(spark, tables_dir, "case-control-scan-firth", scan.ScanOptions(firth=True))
+    """As :func:`case_control_scan` with the published bias-reduced (Firth) fit."""
+    return _delivered(spark, tables_dir, "case-control-scan-firth",
+                      scan.ScanOptions(firth=True, firth_form="published"))
 
 
 def standardized_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def fit_effects_firth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asc.fit_effects(_study(spark, tables_dir), firth=True)
 
 
+def fit_effects_firth_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published bias-reduced fit, reproducing that formula's numbers."""
+    return asc.fit_effects(_study(spark, tables_dir), firth=True, firth_form="published")
+
+
 def separation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asc.separation_check(_study(spark, tables_dir))
 
