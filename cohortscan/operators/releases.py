@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cohortscan.sources import storage
 from cohortscan.sources.tables import RELEASE_COLUMNS, require_columns
 
 KEY = ["study", "Variant"]
@@ -35,3 +37,37 @@ def latest_releases(releases: DataFrame) -> DataFrame:
 def merge_releases(current: DataFrame, releases: DataFrame) -> DataFrame:
     """The current table after merging more releases into it."""
     return latest_releases(current.select(*RELEASE_COLUMNS).unionByName(releases.select(*RELEASE_COLUMNS)))
+
+
+class CurrentFrequencyTable:
+    """The current frequency table kept at ``path``, updated in place by merges.
+
+    Each merge writes a new version ``path/v=<n>`` (the latest row per key over
+    the previous version and the new releases) and then a commit marker;
+    readers see the last committed version.  Merging rows already merged
+    changes nothing, and the order of merges does not matter.
+    """
+
+    def __init__(self, spark, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _version(self) -> int:
+        names = storage.list_names(self.spark, f"{self.path}/_commits")
+        return max((int(n) for n in names if n.isdigit()), default=0)
+
+    def read(self) -> DataFrame:
+        v = self._version()
+        if v == 0:
+            schema = T.StructType([T.StructField(c, t) for c, t in (
+                ("study", T.StringType()), ("Variant", T.StringType()), ("FreqCases", T.DoubleType()),
+                ("Ncases", T.LongType()), ("FreqControls", T.DoubleType()), ("Ncontrols", T.LongType()),
+                ("released_at", T.TimestampType()))])
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.path}/v={v}")
+
+    def merge(self, releases: DataFrame) -> int:
+        v = self._version() + 1
+        merge_releases(self.read(), releases).write.mode("overwrite").parquet(f"{self.path}/v={v}")
+        storage.mkdirs(self.spark, f"{self.path}/_commits")
+        storage.write_text(self.spark, f"{self.path}/_commits/{v}", "")
+        return v

@@ -15,7 +15,7 @@ from cohortscan.operators import association as asc
 from cohortscan.operators import hits as hit_ops
 from cohortscan.operators import manhattan as mh
 from cohortscan.operators import quality
-from cohortscan.operators.releases import latest_releases
+from cohortscan.operators.releases import CurrentFrequencyTable, latest_releases
 from cohortscan.plans import sql_model
 from cohortscan.sources import storage
 from cohortscan.sources.results import read_results as _read_results
@@ -115,7 +115,16 @@ def summary_scan_all_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_summary_freqs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_releases(_summary(spark, tables_dir))
+    """Merge the releases into a stored current table: older releases first,
+    then newer ones, then the newer ones again (which changes nothing)."""
+    releases = _summary(spark, tables_dir)
+    cut = releases.agg(F.percentile_approx("released_at", 0.5)).first()[0]
+    table = CurrentFrequencyTable(spark, storage.fresh_folder(spark, "current-freqs"))
+    older = releases.where(F.col("released_at") <= cut) if cut is not None else releases
+    newer = releases.where(F.col("released_at") > cut) if cut is not None else releases.limit(0)
+    for portion in (older, newer, newer):
+        table.merge(portion)
+    return table.read()
 
 
 def validate_summary_freqs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +188,10 @@ def chromosome_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manhattan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mh.manhattan_points(summary_scan(spark, tables_dir))
+    """Plot points of the study's scan; the scan is checkpointed once because
+    the offsets, the hits and the sample each read it."""
+    storage.checkpoint_root(spark)
+    return mh.manhattan_points(summary_scan(spark, tables_dir).checkpoint(eager=True))
 
 
 # -- hit reports -------------------------------------------------------------------------

@@ -19,4 +19,6 @@ def test_scan_plan(spark, small_tables):
     assert "ReadSchema: struct<sample_id:string,a_id:string,type:string>" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    assert plan.count("aggregate(") <= 2
+    # One copy each of the fit fold (blocks of steps: two levels) and of the
+    # tail (series and continued fraction).
+    assert plan.count("aggregate(") == 4
