@@ -19,12 +19,14 @@ SEX_CHROMOSOMES = ["X", "Y"]
 # (``$`` would also accept a trailing line break).
 VALID_VARIANT_PATTERN = r"^(?:[1-9]|1[0-9]|2[0-2]|X|Y|MT)_[0-9]+_[ACGTN]+_[ACGTN]+\z"
 
-_EDGE_SPACE = r"^\s+|\s+\z"
+# White space stripped from the ends of exported ids: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+EDGE_SPACE = " \t\n\x0b\f\r"
 
 
 def clean_member_id(c: Column) -> Column:
     """Member id without surrounding white space (carriage returns included)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(EDGE_SPACE))
 
 
 def participant_id_text(eid: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.keys import dosage
 from cohortscan.operators.cohorts import clean_members, membership
+from cohortscan.sources import storage
 from cohortscan.sources.tables import GENOTYPE_COLUMNS, require_columns
 
 # Largest membership table joined by broadcast (about 40 bytes per id).
@@ -40,7 +41,13 @@ class Cohorts:
 
 
 def measure(members: DataFrame) -> Cohorts:
-    """Count cases, controls and distinct ids of a membership table (one small job)."""
+    """Count cases, controls and distinct ids of a membership table.
+
+    The table is checkpointed first (to the session's checkpoint folder), so
+    the counts and the later join read it instead of rebuilding it.
+    """
+    storage.checkpoint_root(members.sparkSession)
+    members = members.checkpoint(eager=True)
     row = members.agg(F.count_if(F.col("in_case")).alias("n1"),
                       F.count_if(F.col("in_control")).alias("n0"),
                       F.count("*").alias("n")).first()
@@ -135,7 +142,8 @@ def member_calls_by_cohort(calls: DataFrame, cohort_members: DataFrame, cohorts:
 
     A call of someone in two cohorts appears once per cohort.
     """
-    members = clean_members(cohort_members, cohorts)
+    storage.checkpoint_root(cohort_members.sparkSession)
+    members = clean_members(cohort_members, cohorts).checkpoint(eager=True)
     n = members.count()
     with_key = calls.where(F.col("a_id").isNotNull())
     return join_small(with_key, members, "sample_id", "inner", n, max_broadcast_rows)
