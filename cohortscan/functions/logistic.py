@@ -102,13 +102,13 @@ def _finite_sql(x: str) -> str:
 def _probabilities_sql(s: str) -> str:
     a, b = f"{s}.a", f"{s}.b"
     return ("named_struct("
-            f"'p0', {_sig(a)}, 'p1', {_sig(f'{a} + {b}')}, 'p2', {_sig(f'{a} + 2D * {b}')}, "
-            f"'q0', {_sig(f'-{a}')}, 'q1', {_sig(f'-({a} + {b})')}, 'q2', {_sig(f'-({a} + 2D * {b})')})")
+            f"'p0', {_sig(a)}, 'p1', {_sig(f'{a} + {b}')}, 'p2', {_sig(f'{a} + 2D * {b}')})")
 
 
 def _moments_sql(c: str, p: str, firth: bool) -> str:
     """Per-person moments at the current point, from probabilities ``p``."""
-    v0, v1, v2 = f"{p}.p0 * {p}.q0", f"{p}.p1 * {p}.q1", f"{p}.p2 * {p}.q2"
+    v0, v1, v2 = (f"{p}.p0 * (1D - {p}.p0)", f"{p}.p1 * (1D - {p}.p1)",
+                  f"{p}.p2 * (1D - {p}.p2)")
     w0, w1, w2 = f"{c}.w0", f"{c}.w1", f"{c}.w2"
     fields = [
         ("e0", f"{w0} * {v0} + {w1} * {v1} + {w2} * {v2}"),
