@@ -114,3 +114,14 @@ def test_approximate_carriers_within_five_percent(spark):
     got = {r["a_id"]: r["carriers"] for r in cnt.approx_carrier_counts(calls).collect()}
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_shuffle_join_fallback_gives_the_same_frequencies(tables):
+    calls, members, _ = tables
+    cohorts = cnt.case_control_cohorts(members, "cases", "controls")
+    broadcast = cnt.allele_frequencies(calls.select("a_id", "sample_id", "type"), cohorts)
+    shuffled = cnt.allele_frequencies(calls.select("a_id", "sample_id", "type"), cohorts,
+                                      max_broadcast_rows=0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
