@@ -184,3 +184,13 @@ def test_wald_log10p_rises_with_z(spark):
 def test_unknown_test_name_is_rejected(spark):
     with pytest.raises(ValueError):
         associate(_frame(spark, KNOWN[:1]), test="score")
+
+
+def test_repartitioning_changes_nothing(spark, small_tables):
+    from cohortscan.plans.summary_jobs import summary_scan
+    base = summary_scan(spark, small_tables)
+    again = spark.createDataFrame(base.collect(), base.schema).repartition(7)
+    from cohortscan.operators.association import associate as run
+    redone = run(again.select("Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols"))
+    from tests.helpers import assert_same_rows
+    assert_same_rows(redone.collect(), base.collect(), rel=0.0)
