@@ -125,3 +125,13 @@ def test_shuffle_join_fallback_gives_the_same_frequencies(tables):
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+
+
+def test_genotype_reader_checks_declared_types(spark):
+    from cohortscan.sources.tables import read_genotypes
+    good = spark.createDataFrame([("1", "1_1_A_G", "het", 5)], "sample_id string, a_id string, type string, x int")
+    assert read_genotypes(spark, good).columns == ["a_id", "sample_id", "type"]
+    with pytest.raises(ValueError):
+        read_genotypes(spark, spark.createDataFrame([(1, "1_1_A_G", "het")], "sample_id int, a_id string, type string"))
+    with pytest.raises(ValueError):
+        read_genotypes(spark, spark.createDataFrame([("1", "het")], "sample_id string, type string"))
