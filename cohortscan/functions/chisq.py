@@ -37,9 +37,9 @@ def chi2_log10_sf_sql(stat: str) -> str:
     small = f"0D - log10(1D - {2.0 / math.sqrt(math.pi)!r}D * exp(-x * x) * {series})"
     fraction = f"aggregate(sequence({_FRACTION_DEPTH}, 1, -1), x, (c, n) -> x + (n / 2D) / c)"
     large = f"(x * x + ln({fraction} * {math.sqrt(math.pi)!r}D)) / {math.log(10.0)!r}D"
-    tail = f"transform(array(sqrt(greatest({stat}, 0D) / 2D)), x -> CASE WHEN x < 2D THEN {small} ELSE {large} END)[0]"
-    return (f"CASE WHEN ({stat}) IS NOT NULL AND NOT isnan({stat}) "
-            f"THEN least({tail}, {MAX_LOG10P!r}D) + 0D END")
+    tail = f"transform(array(sqrt(greatest(v, 0D) / 2D)), x -> CASE WHEN x < 2D THEN {small} ELSE {large} END)[0]"
+    return (f"transform(array(CAST({stat} AS DOUBLE)), v -> CASE WHEN v IS NOT NULL AND NOT isnan(v) "
+            f"THEN least({tail}, {MAX_LOG10P!r}D) + 0D END)[0]")
 
 
 def chi2_log10_sf(stat: str) -> Column:

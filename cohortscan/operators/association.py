@@ -23,11 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.functions.chisq import chi2_log10_sf
-from cohortscan.functions.firth_published import published_firth_fit
+from cohortscan.functions.chisq import chi2_log10_sf, chi2_log10_sf_sql
+from cohortscan.functions.firth_published import published_firth_sql
 from cohortscan.functions.logistic import (
-    DEFAULT_MAX_ITER, DEFAULT_TOLERANCE, fit_additive_logistic, log_likelihood,
-    no_finite_estimate, pooled_frequency, softplus, valid_inputs,
+    DEFAULT_MAX_ITER, DEFAULT_TOLERANCE, fit_sql, no_finite_estimate, pooled_frequency, valid_inputs,
 )
 
 FREQUENCY_COLUMNS = ["Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols"]
@@ -74,38 +73,59 @@ def maf_gate(freqs: DataFrame, min_maf: float = 0.001) -> DataFrame:
     return freqs.withColumn("tested", F.coalesce(gate_passes(f, min_maf), F.lit(False)))
 
 
+def _pooled_sql() -> str:
+    pi = "(CAST(Ncases AS DOUBLE) / CAST(Ncases + Ncontrols AS DOUBLE))"
+    return f"({pi} * FreqCases + (1D - {pi}) * FreqControls)"
+
+
+def status_sql(min_maf: float = 0.001, firth: bool = False) -> str:
+    """SQL text of the row status (first match wins), over the frequency columns."""
+    f = _pooled_sql()
+    valid = ("FreqCases IS NOT NULL AND NOT isnan(FreqCases) AND FreqCases >= 0D AND FreqCases <= 1D "
+             "AND FreqControls IS NOT NULL AND NOT isnan(FreqControls) AND FreqControls >= 0D "
+             "AND FreqControls <= 1D AND Ncases IS NOT NULL AND Ncontrols IS NOT NULL "
+             "AND Ncases >= 1 AND Ncontrols >= 1")
+    if firth:
+        degenerate = f"({f} <= 0D OR {f} >= 1D)"
+    else:
+        N, m = "CAST(Ncases + Ncontrols AS DOUBLE)", "CAST(Ncases AS DOUBLE)"
+        W0 = f"{N} * (1D - {f}) * (1D - {f})"
+        W1 = f"{N} * 2D * {f} * (1D - {f})"
+        W2 = f"{N} * {f} * {f}"
+        low = f"(greatest(0D, {m} - {W0}) + greatest(0D, {m} - {W0} - {W1}))"
+        high = f"(least({m}, {W2}) + least({m}, {W1} + {W2}))"
+        count = f"(2D * {m} * FreqCases)"
+        eps = f"(1e-9D * greatest(1D, {high}))"
+        degenerate = f"NOT ({count} > {low} + {eps} AND {count} < {high} - {eps})"
+    return (f"CASE WHEN NOT ({valid}) THEN 'invalid' "
+            f"WHEN NOT ({f} >= {min_maf!r}D AND 1D - {f} >= {min_maf!r}D) THEN 'below_maf' "
+            f"WHEN {degenerate} THEN 'separated' ELSE 'ok' END")
+
+
 def status_column(min_maf: float = 0.001, firth: bool = False) -> Column:
-    f1, n1, f0, n0 = F.col("FreqCases"), F.col("Ncases"), F.col("FreqControls"), F.col("Ncontrols")
-    f = pooled_frequency(f1, n1, f0, n0)
-    degenerate = (f <= 0.0) | (f >= 1.0) if firth else no_finite_estimate(f1, n1, f0, n0)
-    return (F.when(~valid_inputs(f1, n1, f0, n0), F.lit("invalid"))
-            .when(~gate_passes(f, min_maf), F.lit("below_maf"))
-            .when(degenerate, F.lit("separated"))
-            .otherwise(F.lit("ok")))
+    return F.expr(status_sql(min_maf, firth))
+
+
+_EMPTY_FIT = ("named_struct('alpha', CAST(NULL AS DOUBLE), 'beta', CAST(NULL AS DOUBLE), "
+              "'se', CAST(NULL AS DOUBLE), 'converged', CAST(NULL AS BOOLEAN), 'iterations', CAST(NULL AS INT))")
+_STATUS_AFTER_FIT = "CASE WHEN status = 'ok' AND NOT converged THEN 'not_converged' ELSE status END"
 
 
 def _fit(df: DataFrame, min_maf: float, firth: bool, tol: float, max_iter: int,
          firth_form: str = "standard") -> DataFrame:
-    """Add ``status`` and the fit struct ``_fit``, expanded through a generator.
+    """Add ``status`` and the fit fields, expanded through a generator.
 
     The fold is wrapped in ``inline(array(...))`` so that later projections and
     filters on its fields cannot be rewritten into several copies of it.
     """
-    f1, n1, f0, n0 = _inputs(df)
-    status = status_column(min_maf, firth)
     if firth and firth_form == "published":
-        fit = published_firth_fit("FreqCases", "Ncases", "FreqControls", "Ncontrols")
+        fit = published_firth_sql("FreqCases", "Ncases", "FreqControls", "Ncontrols")
     else:
-        fit = fit_additive_logistic("FreqCases", "Ncases", "FreqControls", "Ncontrols",
-                                    firth=firth, tol=tol, max_iter=max_iter)
-    empty = F.struct(*(F.lit(None).cast(t).alias(n) for n, t in (
-        ("alpha", "double"), ("beta", "double"), ("se", "double"),
-        ("converged", "boolean"), ("iterations", "int"))))
-    staged = df.withColumn("status", status)
-    fitted = F.when(F.col("status") == "ok", fit).otherwise(empty)
-    return (staged.select("*", F.inline(F.array(fitted)))
-            .withColumn("status", F.when((F.col("status") == "ok") & ~F.col("converged"),
-                                         F.lit("not_converged")).otherwise(F.col("status"))))
+        fit = fit_sql("FreqCases", "Ncases", "FreqControls", "Ncontrols",
+                      firth=firth, tol=tol, max_iter=max_iter)
+    staged = df.select("*", F.expr(status_sql(min_maf, firth)).alias("status"))
+    return staged.select("*", F.inline(F.array(F.expr(
+        f"CASE WHEN status = 'ok' THEN {fit} ELSE {_EMPTY_FIT} END"))))
 
 
 def fit_effects(freqs: DataFrame, *, firth: bool = False, min_maf: float = 0.0,
@@ -125,7 +145,7 @@ def fit_effects(freqs: DataFrame, *, firth: bool = False, min_maf: float = 0.0,
     cols = list(freqs.columns) + [F.col("alpha").alias("Alpha"), F.col("beta").alias("Beta"),
                                   F.col("se").alias("SE")]
     if keep_status:
-        cols.append("status")
+        cols.append(F.expr(_STATUS_AFTER_FIT).alias("status"))
     return out.select(*cols)
 
 
@@ -135,32 +155,40 @@ def separation_check(freqs: DataFrame) -> DataFrame:
     return freqs.where(valid_inputs(f1, n1, f0, n0) & no_finite_estimate(f1, n1, f0, n0))
 
 
-def wald_test(fits: DataFrame) -> DataFrame:
-    """Add ``wald = (Beta/SE)^2`` and its 1-df chi-square ``log10p``."""
-    stat = F.when(F.col("Beta").isNotNull() & F.col("SE").isNotNull(),
-                  F.pow(F.col("Beta") / F.col("SE"), 2.0))
-    return fits.withColumn("wald", stat).withColumn("log10p", chi2_log10_sf("wald"))
+_WALD_SQL = "CASE WHEN {b} IS NOT NULL AND {se} IS NOT NULL THEN power({b} / {se}, 2D) END"
+
 
+def _softplus_sql(x: str) -> str:
+    return f"(greatest({x}, 0D) + log1p(exp(-abs({x}))))"
+
+
+def _lrt_sql(form: str, alpha: str, beta: str) -> str:
+    f = _pooled_sql()
+    N = "CAST(Ncases + Ncontrols AS DOUBLE)"
+    w0, w1, w2 = f"(1D - {f}) * (1D - {f})", f"2D * {f} * (1D - {f})", f"{f} * {f}"
+    a0 = "ln(CAST(Ncases AS DOUBLE) / CAST(Ncontrols AS DOUBLE))"
+
+    def log_sum(a: str, b: str) -> str:
+        return (f"({w0} * {_softplus_sql(a)} + {w1} * {_softplus_sql(f'{a} + {b}')} "
+                f"+ {w2} * {_softplus_sql(f'{a} + 2D * {b}')})")
 
-def _lrt_statistic(form: str) -> Column:
-    f1, n1, f0, n0 = F.col("FreqCases"), F.col("Ncases"), F.col("FreqControls"), F.col("Ncontrols")
-    alpha, beta = F.col("Alpha"), F.col("Beta")
-    f = pooled_frequency(f1, n1, f0, n0)
-    alpha0 = F.log(n1.cast("double") / n0.cast("double"))
     if form == "standard":
-        stat = F.lit(2.0) * (log_likelihood(alpha, beta, f1, n1, n0, f)
-                             - log_likelihood(alpha0, F.lit(0.0), f1, n1, n0, f))
+        stat = (f"2D * ((Ncases * {alpha} + 2D * Ncases * FreqCases * {beta} - {N} * {log_sum(alpha, beta)})"
+                f" - (Ncases * {a0} - {N} * {log_sum(a0, '0D')}))")
     else:
-        # Only the first part of the statistic is doubled: 2A + B.
-        N = (n1 + n0).cast("double")
-        pi = n1.cast("double") / N
-        w0, w1, w2 = (1.0 - f) * (1.0 - f), 2.0 * f * (1.0 - f), f * f
-        a_part = n1 * (alpha - alpha0 + 2.0 * beta * f1)
-        # ln(1 - p_g) = -softplus(alpha + beta*g)
-        b_part = N * (-(w0 * softplus(alpha) + w1 * softplus(alpha + beta)
-                        + w2 * softplus(alpha + 2.0 * beta)) - F.log1p(-pi))
-        stat = F.lit(2.0) * a_part + b_part
-    return F.when(beta.isNotNull() & alpha.isNotNull(), stat)
+        # Only the first part of the statistic is doubled: 2A + B, with
+        # ln(1 - p_g) = -softplus(alpha + beta*g).
+        pi = f"(CAST(Ncases AS DOUBLE) / {N})"
+        a_part = f"Ncases * ({alpha} - {a0} + 2D * {beta} * FreqCases)"
+        b_part = f"{N} * (-{log_sum(alpha, beta)} - log1p(-{pi}))"
+        stat = f"2D * {a_part} + {b_part}"
+    return f"CASE WHEN {beta} IS NOT NULL AND {alpha} IS NOT NULL THEN {stat} END"
+
+
+def wald_test(fits: DataFrame) -> DataFrame:
+    """Add ``wald = (Beta/SE)^2`` and its 1-df chi-square ``log10p``."""
+    with_stat = fits.withColumn("wald", F.expr(_WALD_SQL.format(b="Beta", se="SE")))
+    return with_stat.withColumn("log10p", chi2_log10_sf("wald"))
 
 
 def lrt_test(fits: DataFrame, form: str = "standard") -> DataFrame:
@@ -172,8 +200,8 @@ def lrt_test(fits: DataFrame, form: str = "standard") -> DataFrame:
     """
     if form not in LRT_FORMS:
         raise ValueError(f"form must be one of {LRT_FORMS}")
-    return fits.withColumn("lrt", _lrt_statistic(form)).withColumn(
-        "log10p", chi2_log10_sf("lrt"))
+    with_stat = fits.withColumn("lrt", F.expr(_lrt_sql(form, "Alpha", "Beta")))
+    return with_stat.withColumn("log10p", chi2_log10_sf("lrt"))
 
 
 def standardize_effects(results: DataFrame) -> DataFrame:
@@ -197,15 +225,18 @@ def associate(freqs: DataFrame, min_maf: float = 0.001, firth: bool = False, tes
         raise ValueError(f"test must be one of {TESTS}, not {test!r}")
     if lrt_form not in LRT_FORMS:
         raise ValueError(f"lrt_form must be one of {LRT_FORMS}")
-    fitted = fit_effects(freqs, firth=firth, min_maf=min_maf, tol=tol, max_iter=max_iter,
-                         keep_status=True, firth_form=firth_form)
-    tested = wald_test(fitted) if test == "wald" else lrt_test(fitted, lrt_form)
-    if standardized:
-        tested = standardize_effects(tested)
-    cols = list(freqs.columns) + ["Beta", "SE", "log10p"]
+    if firth_form not in FIRTH_FORMS:
+        raise ValueError(f"firth_form must be one of {FIRTH_FORMS}")
+    fitted = _fit(freqs, min_maf, firth, tol, max_iter, firth_form)
+    stat = (_WALD_SQL.format(b="beta", se="se") if test == "wald"
+            else _lrt_sql(lrt_form, "alpha", "beta"))
+    scale = f"sqrt(2D * {_pooled_sql()} * (1D - {_pooled_sql()}))" if standardized else "1D"
+    cols = list(freqs.columns) + [
+        F.expr(f"beta * {scale}").alias("Beta"), F.expr(f"se * {scale}").alias("SE"),
+        F.expr(chi2_log10_sf_sql(f"({stat})")).alias("log10p")]
     if keep_status:
-        cols.append("status")
-    return tested.select(*cols)
+        cols.append(F.expr(_STATUS_AFTER_FIT).alias("status"))
+    return fitted.select(*cols)
 
 
 def association_status_counts(freqs: DataFrame, min_maf: float = 0.001) -> DataFrame:

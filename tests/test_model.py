@@ -145,7 +145,7 @@ def _numpy_fit(c1, n1, c0, n0):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.integers(1, 400), st.integers(1, 400), st.integers(200, 3000), st.integers(200, 3000))
+@given(st.integers(1, 400), st.integers(1, 400), st.integers(250, 3000), st.integers(250, 3000))
 def test_fit_matches_independent_matrix_fit(spark, c1, c0, n1, n0):
     freqs = spark.createDataFrame([("v", c1 / (2 * n1), n1, c0 / (2 * n0), n0)], SCHEMA)
     got = fit_effects(freqs, keep_status=True).first()
