@@ -1,7 +1,6 @@
-"""The bias-reduced fit exactly as published with the original association tool.
+"""The published variant of the bias-reduced fit, kept so its numbers can be reproduced.
 
-It differs from the standard Firth fit in three ways, kept here so that its
-numbers can be reproduced:
+It differs from the standard Firth fit in three ways:
 
 * the penalty is ``H = 1/2 * ln(h0*h2 - h1^2)`` with moments summed over
   ``g = 0..3`` and weighted by the weight of the moment's index,

@@ -137,7 +137,7 @@ def validate_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
         "a_id", "sample_id", "type", "batch", "loaded_at", "reason")
 
 
-# -- reference SQL (DuckDB dialect) over the tables as views ------------------------
+# -- plain-SQL statements (DuckDB dialect) over the tables as views ----------------
 # Each constant states, in plain SQL, what the job of the same subject returns
 # with its default parameters; tests compare the Spark job with it.
 

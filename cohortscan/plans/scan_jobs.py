@@ -99,7 +99,7 @@ def manhattan_plot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).orderBy("CHR", "BP", "Variant")
 
 
-# -- reference SQL (DuckDB dialect) over the tables as views ------------------------
+# -- plain-SQL statements (DuckDB dialect) over the tables as views ----------------
 # Each constant states, in plain SQL, what the job of the same subject returns;
 # tests compare the Spark job with it.
 

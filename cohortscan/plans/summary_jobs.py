@@ -60,7 +60,7 @@ def fit_effects_firth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asc.fit_effects(_study(spark, tables_dir), firth=True)
 
 
-def fit_effects_firth_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_effects_firth_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published bias-reduced fit, reproducing that formula's numbers."""
     return asc.fit_effects(_study(spark, tables_dir), firth=True, firth_form="published")
 
@@ -213,7 +213,7 @@ def chromosome_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit_ops.chromosome_hit_counts(summary_scan_all_studies(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB dialect) over the tables as views ------------------------
+# -- plain-SQL statements (DuckDB dialect) over the tables as views ----------------
 # Each constant states, in plain SQL, what the job of the same subject returns
 # with its default parameters; tests compare the Spark job with it.
 
