@@ -21,7 +21,7 @@ from cohortscan.operators.counting import (
     join_small, measure, membership,
 )
 from cohortscan.sources import storage
-from cohortscan.streaming.partials import read_partials, run_partial_aggregation
+from cohortscan.streaming.partials import compact, read_partials, run_partial_aggregation
 
 COHORT_COUNT_SCHEMA = T.StructType([
     T.StructField("a_id", T.StringType()), T.StructField("cohort", T.StringType()),
@@ -61,14 +61,22 @@ def stream_cohort_counts(calls_stream: DataFrame, cohort_members: DataFrame, coh
     run_partial_aggregation(calls_stream, reduce_batch, state_dir)
 
 
-def current_cohort_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``a_id, cohort, alleles, calls`` over every call consumed so far."""
-    return (read_partials(spark, state_dir, COHORT_COUNT_SCHEMA)
-            .groupBy("a_id", "cohort")
+def _sum_cohort_counts(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("a_id", "cohort")
             .agg(F.sum("alleles").cast("bigint").alias("alleles"),
                  F.sum("calls").cast("bigint").alias("calls")))
 
 
+def current_cohort_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``a_id, cohort, alleles, calls`` over every call consumed so far."""
+    return _sum_cohort_counts(read_partials(spark, state_dir, COHORT_COUNT_SCHEMA))
+
+
+def compact_cohort_counts(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the committed partials of a cohort-count stream into a snapshot."""
+    return compact(spark, state_dir, COHORT_COUNT_SCHEMA, _sum_cohort_counts)
+
+
 def stream_case_control_counts(calls_stream: DataFrame, cohorts: Cohorts, state_dir: str,
                                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> None:
     """Consume the calls that have arrived into per-batch case/control allele partials."""
@@ -78,15 +86,24 @@ def stream_case_control_counts(calls_stream: DataFrame, cohorts: Cohorts, state_
     run_partial_aggregation(calls_stream, reduce_batch, state_dir)
 
 
+def _sum_case_control(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("a_id")
+            .agg(F.sum("case_ac").cast("bigint").alias("case_ac"),
+                 F.sum("control_ac").cast("bigint").alias("control_ac")))
+
+
 def current_frequencies(spark: SparkSession, state_dir: str, cohorts: Cohorts,
                         keep: str = "both") -> DataFrame:
     """The frequency table of every call consumed so far."""
-    counts = (read_partials(spark, state_dir, CASE_CONTROL_SCHEMA)
-              .groupBy("a_id")
-              .agg(F.sum("case_ac").alias("case_ac"), F.sum("control_ac").alias("control_ac")))
+    counts = _sum_case_control(read_partials(spark, state_dir, CASE_CONTROL_SCHEMA))
     return frequencies_from_counts(counts, cohorts.n_cases, cohorts.n_controls, keep)
 
 
+def compact_case_control_counts(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the committed partials of a case/control count stream into a snapshot."""
+    return compact(spark, state_dir, CASE_CONTROL_SCHEMA, _sum_case_control)
+
+
 def scan_cohorts(cohort_members: DataFrame, cohorts_table: DataFrame, case: str,
                  control: str) -> Cohorts:
     """Check the two cohorts and measure them, before the stream starts."""

@@ -6,7 +6,10 @@ stream's checkpoint records which offsets form each batch id, so after a stop
 or an executor or driver loss the restarted query replays an uncommitted batch
 with the same id and the same rows: its partial is rewritten identically,
 never added twice.  The current answer is the reduction of all partials,
-which hold one row per key and batch — far smaller than the input.
+which hold one row per key and batch — far smaller than the input.  A long
+running stream can fold its committed partials into a snapshot
+(:func:`compact`); readers then start from the newest snapshot and add only
+the partials of later batches.
 
 Sums and latest-release maxima are commutative and associative, so the order
 in which files or late rows arrive does not change the answer; no watermark is
@@ -57,9 +60,68 @@ def run_partial_aggregation(stream: DataFrame, reduce_batch: Callable[[DataFrame
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
+def _committed_batches(spark: SparkSession, state_dir: str) -> list[int]:
+    names = storage.list_names(spark, f"{checkpoint_path(state_dir)}/commits")
+    return sorted(int(n) for n in names if n.isdigit())
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
+    names = storage.list_names(spark, f"{state_dir.rstrip('/')}/snapshots/_done")
+    done = [int(n) for n in names if n.isdigit()]
+    return max(done) if done else None
+
+
 def read_partials(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
-    """All committed partials (``schema`` columns); empty before the first batch."""
+    """The newest snapshot plus the partials of later batches (``schema`` columns)."""
+    upto = _latest_snapshot(spark, state_dir)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(
+            f"{state_dir.rstrip('/')}/snapshots/upto={upto}"))
     sink = partials_path(state_dir)
-    if not any(n.startswith("batch_id=") for n in storage.list_names(spark, sink)):
+    if any(n.startswith("batch_id=") for n in storage.list_names(spark, sink)):
+        later = spark.read.parquet(sink)
+        if upto is not None:
+            later = later.where(later["batch_id"] > upto)
+        parts.append(later.select(*schema.fieldNames()))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink).select(*schema.fieldNames())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact(spark: SparkSession, state_dir: str, schema: T.StructType,
+            reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold the partials of all committed batches into a new snapshot.
+
+    ``reduce`` is the same reduction the reader applies (sums, latest rows).
+    Returns the last batch id covered, or None when nothing is committed yet.
+    Partials stay in place; readers skip those the snapshot covers.
+    """
+    committed = _committed_batches(spark, state_dir)
+    if not committed:
+        return None
+    upto = committed[-1]
+    previous = _latest_snapshot(spark, state_dir)
+    if previous is not None and previous >= upto:
+        return previous
+    sink = partials_path(state_dir)
+    base = []
+    if previous is not None:
+        base.append(spark.read.schema(schema).parquet(f"{state_dir.rstrip('/')}/snapshots/upto={previous}"))
+    if any(n.startswith("batch_id=") for n in storage.list_names(spark, sink)):
+        part = spark.read.parquet(sink)
+        cond = part["batch_id"] <= upto
+        if previous is not None:
+            cond = cond & (part["batch_id"] > previous)
+        base.append(part.where(cond).select(*schema.fieldNames()))
+    covered = base[0]
+    for b in base[1:]:
+        covered = covered.unionByName(b)
+    target = f"{state_dir.rstrip('/')}/snapshots/upto={upto}"
+    reduce(covered).select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
+    storage.mkdirs(spark, f"{state_dir.rstrip('/')}/snapshots/_done")
+    storage.write_text(spark, f"{state_dir.rstrip('/')}/snapshots/_done/{upto}", "")
+    return upto

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cohortscan.operators.releases import CURRENT_COLUMNS, latest_releases
 from cohortscan.sources import storage
-from cohortscan.streaming.partials import read_partials, run_partial_aggregation
+from cohortscan.streaming.partials import compact, read_partials, run_partial_aggregation
 
 CURRENT_SCHEMA = T.StructType([
     T.StructField("study", T.StringType()), T.StructField("Variant", T.StringType()),
@@ -43,3 +43,9 @@ def stream_releases(releases: DataFrame, state_dir: str) -> None:
 def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """One row per ``(study, Variant)``: the latest release seen so far."""
     return latest_releases(read_partials(spark, state_dir, CURRENT_SCHEMA))
+
+
+def compact_releases(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the committed partials of a release stream into a snapshot."""
+    return compact(spark, state_dir, CURRENT_SCHEMA,
+                   lambda partials: latest_releases(partials).select(*CURRENT_COLUMNS))

@@ -60,13 +60,30 @@ def test_stream_counts_survive_stops_and_a_lost_commit(spark, small_tables):
     assert_same_rows(call_streams.current_cohort_counts(spark, state).collect(), want.collect())
 
 
+def test_compacted_stream_state_gives_the_same_counts(spark, small_tables):
+    calls = spark.read.parquet(f"{small_tables}/genotype_calls.parquet")
+    members = spark.read.parquet(f"{small_tables}/cohort_members.parquet")
+    chunks = _split_by_load_time(spark, calls, 4, "loaded_at")
+    inbox, state = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for step, chunk in enumerate(chunks):
+        _arrive(chunk, inbox)
+        stream = spark.readStream.schema(calls.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        call_streams.stream_cohort_counts(stream, members, COHORTS, state)
+        if step in (1, 2):
+            assert call_streams.compact_cohort_counts(spark, state) is not None
+    want = cohort_allele_counts(calls, members, COHORTS)
+    assert_same_rows(call_streams.current_cohort_counts(spark, state).collect(), want.collect())
+
+
 def test_release_stream_keeps_the_latest_release(spark, small_tables):
     releases = spark.read.parquet(f"{small_tables}/summary_freqs.parquet")
     chunks = _split_by_load_time(spark, releases, 3, F.desc("released_at"))
     inbox, state = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
-    for chunk in chunks:  # newest releases arrive first
+    for step, chunk in enumerate(chunks):  # newest releases arrive first
         _arrive(chunk, inbox)
         release_streams.stream_releases(release_streams.release_stream(spark, inbox), state)
+        if step == 1:
+            release_streams.compact_releases(spark, state)
     assert_same_rows(release_streams.current_table(spark, state).collect(),
                      latest_releases(releases).collect())
 
