@@ -6,8 +6,10 @@ one join to a membership table and one hash aggregation on the variant key:
 
 * the membership table (one row per cohort member) is broadcast when its
   measured row count is under ``max_broadcast_rows``; beyond that the join
-  falls back to a shuffle join on ``sample_id`` (adaptive execution then
-  splits any skewed sample partition);
+  falls back to a shuffle join on ``(sample_id, salt)``: each call gets a salt
+  from a hash of the row and the membership table is repeated once per salt,
+  so a sample holding a large share of all calls is spread over
+  ``salt_buckets`` tasks (adaptive execution can split further);
 * sums are partial-aggregated map-side, so a variant holding a large share of
   all calls shuffles one row per task, not one row per call;
 * distinct counts are planned by Spark as an aggregation on the
@@ -29,6 +31,8 @@ from cohortscan.sources.tables import GENOTYPE_COLUMNS, require_columns
 
 # Largest membership table joined by broadcast (about 40 bytes per id).
 DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
+# Salts of the shuffle-join fallback: tasks a single hot sample is spread over.
+DEFAULT_SALT_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -58,11 +62,16 @@ def case_control_cohorts(cohort_members: DataFrame, case: str, control: str) ->
     return measure(membership(cohort_members, case, control))
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str, small_rows: int,
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast only when its measured size allows it."""
-    side = F.broadcast(small) if small_rows <= max_broadcast_rows else small
-    return big.join(side, on, how)
+def join_small(big: DataFrame, small: DataFrame, on: str, how: str, small_rows: int,
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Join with ``small`` broadcast when its measured size allows it, else a salted shuffle join."""
+    if small_rows <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)).cast("int")
+    salted_big = big.withColumn("_salt", salt)
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_big.join(salted_small, [on, "_salt"], how).drop("_salt")
 
 
 def allele_dosage(calls: DataFrame) -> DataFrame:

@@ -123,8 +123,11 @@ def test_shuffle_join_fallback_gives_the_same_frequencies(tables):
     shuffled = cnt.allele_frequencies(calls.select("a_id", "sample_id", "type"), cohorts,
                                       max_broadcast_rows=0)
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert "_salt" in plan
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    tagged = cnt.member_calls_by_cohort(calls, members, ["cases", "controls"], max_broadcast_rows=0)
+    again = cnt.member_calls_by_cohort(calls, members, ["cases", "controls"])
+    assert sorted(map(tuple, tagged.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
 
 
 def test_genotype_reader_checks_declared_types(spark):
