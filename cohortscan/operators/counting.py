@@ -89,6 +89,9 @@ def restrict_to_cohort(calls: DataFrame, member_ids: DataFrame, member_rows: int
                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Calls whose ``sample_id`` is a member id exactly; each call kept once."""
     ids = member_ids.select("sample_id").distinct()
+    if member_rows is None:
+        storage.checkpoint_root(ids.sparkSession)
+        ids = ids.checkpoint(eager=True)
     rows = member_rows if member_rows is not None else ids.count()
     return join_small(calls, ids, "sample_id", "left_semi", rows, max_broadcast_rows)
 
