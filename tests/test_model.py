@@ -149,6 +149,16 @@ def _numpy_fit(c1, n1, c0, n0):
 def test_fit_matches_independent_matrix_fit(spark, c1, c0, n1, n0):
     freqs = spark.createDataFrame([("v", c1 / (2 * n1), n1, c0 / (2 * n0), n0)], SCHEMA)
     got = fit_effects(freqs, keep_status=True).first()
+    # The estimate exists only when the case allele count lies strictly inside
+    # the range the genotype groups allow.
+    N = n1 + n0
+    f = (c1 + c0) / (2 * N)
+    w0, w1, w2 = N * (1 - f) ** 2, N * 2 * f * (1 - f), N * f * f
+    low = max(0, n1 - w0) + max(0, n1 - w0 - w1)
+    high = min(n1, w2) + min(n1, w1 + w2)
+    if not (low + 1e-6 < c1 < high - 1e-6):
+        assert got["status"] == "separated" and got["Beta"] is None
+        return
     beta, se = _numpy_fit(c1, n1, c0, n0)
     assert got["status"] == "ok"
     assert _near(got["Beta"], beta, 1e-7, 1e-9) and _near(got["SE"], se, 1e-7)
@@ -162,6 +172,9 @@ def test_symmetries(spark, c1, c0, n1, n0):
             ("doubled", c1 / (2 * n1), 2 * n1, c0 / (2 * n0), 2 * n0)]
     got = _by_variant(fit_effects(spark.createDataFrame(rows, SCHEMA)))
     base = got["base"]
+    if base["Beta"] is None:  # no finite estimate: the mirrored rows have none either
+        assert got["swapped_alleles"]["Beta"] is None and got["doubled"]["Beta"] is None
+        return
     assert _near(got["swapped_alleles"]["Beta"], -base["Beta"], 1e-7, 1e-9)
     assert _near(got["doubled"]["Beta"], base["Beta"], 1e-7, 1e-9)
     assert _near(got["doubled"]["SE"], base["SE"] / math.sqrt(2), 1e-7)
