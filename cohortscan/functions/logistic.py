@@ -148,9 +148,13 @@ def _step_sql(c: str, s: str, firth: bool, tol: float) -> str:
         "u",
         f"CASE WHEN NOT ({_finite_sql('u.da')} AND {_finite_sql('u.db')} AND d.D > 0D) "
         f"THEN {stuck} ELSE {_let_sql('greatest(abs(u.da), abs(u.db))', 'z', moved)} END")
-    det = _let_sql("m.e0 * m.e2 - m.e1 * m.e1", "det",
-                   _let_sql(f"named_struct('D', det, 'ua', {ua.replace('d.D', 'det')}, "
-                            f"'ub', {ub.replace('d.D', 'det')})", "d", update))
+    if firth:
+        det = _let_sql("m.e0 * m.e2 - m.e1 * m.e1", "det",
+                       _let_sql(f"named_struct('D', det, 'ua', {ua.replace('d.D', 'det')}, "
+                                f"'ub', {ub.replace('d.D', 'det')})", "d", update))
+    else:
+        det = _let_sql(f"named_struct('D', m.e0 * m.e2 - m.e1 * m.e1, 'ua', {ua}, 'ub', {ub})",
+                       "d", update)
     return _let_sql(_probabilities_sql(s), "p", _let_sql(_moments_sql(c, "p", firth), "m", det))
 
 
