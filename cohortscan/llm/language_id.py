@@ -32,12 +32,12 @@ _CODES = np.random.default_rng(11).integers(1, 1 << 31, (4, 256), dtype=np.uint3
 
 @dataclass
 class Model:
-    """``centroids``: a unit row each, of the language at the same place in ``languages``."""
+    """A row of ``centroids``, a language and the least cosine it accepts for each centroid."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    least_cosine: float
+    least_cosine: np.ndarray
 
 
 def gram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -100,14 +100,14 @@ def fit(labelled: DataFrame, centroids: int = 4, sample: int = 1000, rejected: f
 
     Document frequencies cover every labelled text.  The centroids of a
     language come from about ``sample`` of its texts, chosen by a hash of the
-    text.  ``least_cosine`` is half the cosine that the share ``rejected`` of
-    those texts stays under, so only texts unlike any learned one are refused.
+    text.  A language accepts cosines down to half of what all but the share
+    ``rejected`` of its texts reach, so only texts unlike any learned one are refused.
     """
     known = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     slots = known.select("text").mapInArrow(_document_frequencies, "slot bigint, n bigint")
     totals = np.array([r.n for r in slots.groupBy("slot").agg(F.sum("n").alias("n")).orderBy("slot").collect()], np.float32)
     if not len(totals) or not totals[-1]:
-        return Model(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [], 0.0)
+        return Model(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(0))
     idf = (np.log((1 + totals[-1]) / (1 + totals[:-1])) + 0.05).astype(np.float32)
 
     def cluster(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
@@ -123,7 +123,7 @@ def fit(labelled: DataFrame, centroids: int = 4, sample: int = 1000, rejected: f
              .groupBy("lang").applyInPandas(cluster, "lang string, edge double, centroid binary")
              .orderBy("lang", "centroid").collect())
     return Model(idf, np.array([np.frombuffer(r.centroid, np.float32) for r in found]).reshape(-1, DIMENSIONS),
-                 [r.lang for r in found], min((r.edge for r in found), default=0.0) / 2)
+                 [r.lang for r in found], np.array([r.edge / 2 for r in found]))
 
 
 def identify(documents: DataFrame, model: Model) -> DataFrame:
@@ -138,21 +138,22 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            best, score = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            best, score, far = np.zeros(len(batch), np.int64), np.zeros(len(batch)), np.ones(len(batch), bool)
             if m.languages:
                 for first, last, counts in _each_block(batch):
                     cosines = vectors(counts, m.idf) @ m.centroids.T
                     best[first:last] = cosines.argmax(axis=1)
                     score[first:last] = np.clip(cosines.max(axis=1), 0, 1)
+                far = score < m.least_cosine[best]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([m.languages[i] if m.languages else None for i in best], pa.string()),
-                 pa.array(score), batch["lettered"]], names=["doc_id", "lang", "score", "lettered"])
+                 pa.array(score), pa.array(far), batch["lettered"]], names=["doc_id", "lang", "score", "far", "lettered"])
 
     lettered = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
     known = F.col("lettered") & F.col("lang").isNotNull()
     kind = documents.select("doc_id").schema[0].dataType.simpleString()
     return (documents.select("doc_id", "text", lettered.alias("lettered"))
-            .mapInArrow(predict, f"doc_id {kind}, lang string, score double, lettered boolean")
+            .mapInArrow(predict, f"doc_id {kind}, lang string, score double, far boolean, lettered boolean")
             .select("doc_id", F.when(known, F.col("lang")).otherwise(UNDETERMINED).alias("lang_pred"),
                     F.when(known, F.col("score")).otherwise(0.0).alias("score"),
-                    (~known | (F.col("score") < model.least_cosine)).alias("rejected")))
+                    (~known | F.col("far")).alias("rejected")))
