@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontamination, language_id, quality
+from cohortscan.llm import decontamination, exact_dedup, language_id, piece_sampling, quality, token_store
+from cohortscan.sources import storage
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +41,22 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = documents.where(_fold(3) != 1).join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
     return (quality.score(documents, quality.fit(labelled))
             .select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted"))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of every document, and whether it decodes to the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_sampling.encode_documents(_table(spark, tables_dir, "documents"), model)
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equal documents; the one with the largest id stays."""
+    return exact_dedup.text_owners(_table(spark, tables_dir, "documents"), keep="largest")
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of every document, read them back and give each one's place and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = storage.fresh_folder(spark, "tokens")
+    token_store.write_tokens(_table(spark, tables_dir, "documents"), tokenizer, folder, end_id=2)
+    return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
