@@ -53,21 +53,21 @@ def calibrate(rows: np.ndarray, labels: np.ndarray, steps: int = 30) -> np.ndarr
     return weights
 
 
-def fit(labelled: DataFrame, sample: int = 3000, dictionary_bytes: int = 256 << 10, text_bytes: int = 32 << 10,
-        level: int = 3) -> Model:
-    """Learn from ``labelled(text, quality)`` with quality 1 for good and 0 for bad.
+def fit(documents: DataFrame, labels: DataFrame, sample: int = 3000, dictionary_bytes: int = 256 << 10,
+        text_bytes: int = 16 << 10, level: int = 3) -> Model:
+    """Learn from the texts of ``documents(doc_id, text)`` that ``labels(doc_id, quality)`` marks 1 (good) or 0 (bad).
 
-    At most about ``sample`` texts of each label are used, chosen by a hash of
-    the text; of long ones the first ``text_bytes``.  Two thirds of them fill
-    the dictionaries, the rest calibrates.  Rows with a null are left out.
+    About ``sample`` labelled ids of each quality are used, chosen by a hash of
+    the id; of long texts the first ``text_bytes``.  Two thirds of the texts
+    fill the dictionaries, the rest calibrates.  Rows with a null are left out.
     With only one label in the data every text scores near that label.
     """
-    known = labelled.select("text", F.col("quality").cast("int").alias("quality")).where("text is not null and quality in (0, 1)")
-    sizes = {r.quality: r.n for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id is not null and quality in (0, 1)")
     share = F.lit(0)
-    for label, n in sizes.items():
-        share = F.when(F.col("quality") == label, int(1_000_000 * min(1, sample / n))).otherwise(share)
-    drawn = (known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect():
+        share = F.when(F.col("quality") == r.quality, int(1_000_000 * min(1, sample / r.n))).otherwise(share)
+    ids = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    drawn = (documents.where("text is not null").join(F.broadcast(ids), "doc_id")
              .select("quality", F.substring(F.encode("text", "UTF-8"), 1, text_bytes).alias("text"))
              .orderBy(F.xxhash64("text", F.lit(1)), "text").collect())
     fitting, held = [r for i, r in enumerate(drawn) if i % 3], drawn[::3]

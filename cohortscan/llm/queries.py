@@ -38,8 +38,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones that are not held out."""
     documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    labelled = documents.where(_fold(3) != 1).join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    return (quality.score(documents, quality.fit(labelled))
+    return (quality.score(documents, quality.fit(documents, labels.where(_fold(3) != 1)))
             .select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted"))
 
 

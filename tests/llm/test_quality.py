@@ -7,10 +7,8 @@ from cohortscan.llm import quality
 
 def test_held_out_ranking(spark, data_dir):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    labelled = documents.join(labels, "doc_id")
-    model = quality.fit(labelled.where("doc_id % 3 != 1"))
-    held = labelled.where("doc_id % 3 = 1")
-    got = quality.score(held, model).join(labels, "doc_id").select("score", "quality").toPandas()
+    model = quality.fit(documents, labels.where("doc_id % 3 != 1"))
+    got = quality.score(documents.where("doc_id % 3 = 1"), model).join(labels, "doc_id").select("score", "quality").toPandas()
     ranks, good = got.score.rank(), got.quality == 1
     area = (ranks[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
     assert area > 0.95
@@ -20,7 +18,9 @@ def test_odd_texts_and_labels(spark):
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (4, "word " * 100000)]
     texts = spark.createDataFrame(rows, "doc_id int, text string")
     for labelled in ([], [("some text", 1)], [("some text", 1), ("other", 0), (None, 1), ("x", None), ("", 0)]):
-        model = quality.fit(spark.createDataFrame(labelled, "text string, quality int"))
+        rows = [(i, *row) for i, row in enumerate(labelled)]
+        known = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+        model = quality.fit(known.select("doc_id", "text"), known.select("doc_id", "quality"))
         got = quality.score(texts, model).collect()
         assert len(got) == 5 and all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.5) for r in got)
         assert got[0].score == got[1].score and got[2].score == got[3].score
