@@ -97,7 +97,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
         by = compressors(m.good, m.bad, m.level)
         for batch in batches:
             rows = np.array([features(t.as_buffer() if t.is_valid else b"", by) for t in batch["text"].cast(pa.binary())])
-            p = 1 / (1 + np.exp(-np.clip(rows.reshape(-1, 3) @ m.weights, -30, 30)))
+            p = 1 / (1 + np.exp(-np.clip((rows.reshape(-1, 3) * m.weights).sum(axis=1), -30, 30)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(p)], names=["doc_id", "score"])
 
     kind = documents.select("doc_id").schema[0].dataType.simpleString()

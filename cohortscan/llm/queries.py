@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontamination, exact_dedup, language_id, piece_sampling, quality, token_store
+from cohortscan.llm import decontamination, exact_dedup, language_id, near_dedup, piece_sampling, quality, token_store
 from cohortscan.sources import storage
 
 
@@ -59,3 +59,8 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = storage.fresh_folder(spark, "tokens")
     token_store.write_tokens(_table(spark, tables_dir, "documents"), tokenizer, folder, end_id=2)
     return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_dedup.near_classes(_table(spark, tables_dir, "documents"))
