@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontamination, exact_dedup, language_id, near_dedup, piece_sampling, quality, token_store
+from cohortscan.llm import decontamination, exact_dedup, language_id, language_model, near_dedup, piece_sampling, quality, token_store
 from cohortscan.sources import storage
 
 
@@ -64,3 +64,10 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_dedup.near_classes(_table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, learned from the fold that is not held out."""
+    documents = _table(spark, tables_dir, "documents")
+    scored = language_model.score_documents(documents, documents.where(_fold(5) != 1))
+    return scored.withColumn("held_out", _fold(5) == 1)
