@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import decontamination, exact_dedup, language_id, language_model, near_dedup, piece_sampling, quality, token_store
+from cohortscan.llm import (decontamination, exact_dedup, language_id, language_model, near_dedup, piece_sampling,
+                            quality, repeated_spans, token_store)
 from cohortscan.sources import storage
 
 
@@ -71,3 +72,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     scored = language_model.score_documents(documents, documents.where(_fold(5) != 1))
     return scored.withColumn("held_out", _fold(5) == 1)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a checksum of what stays."""
+    return repeated_spans.remove_repeats(_table(spark, tables_dir, "documents"))
