@@ -138,7 +138,10 @@ def _step_sql(c: str, s: str, firth: bool, tol: float) -> str:
         ua += f" + try_divide(m.t0 * m.e2 + m.t2 * m.e0 - 2D * m.t1 * m.e1, 2D * d.D * {c}.N)"
         ub += f" + try_divide(m.t1 * m.e2 + m.t3 * m.e0 - 2D * m.t2 * m.e1, 2D * d.D * {c}.N)"
     cap = f"{MAX_STEP!r}D"
-    scale = f"(CASE WHEN z > {cap} THEN {cap} / z ELSE 1D END)"
+    # The penalty's own slope is left out of the step, so full steps can swing
+    # between two points when one cohort carries a single allele; halves settle.
+    part = "0.5D" if firth else "1D"
+    scale = f"({part} * CASE WHEN z > {cap} THEN {cap} / z ELSE 1D END)"
     moved = _state_sql(f"{s}.a + {scale} * u.da", f"{s}.b + {scale} * u.db",
                        f"z <= {tol!r}D", "false", f"{s}.it + 1")
     stuck = _state_sql(f"{s}.a", f"{s}.b", "false", "true", f"{s}.it + 1")

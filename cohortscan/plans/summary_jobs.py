@@ -158,8 +158,11 @@ def _written_scan(spark: SparkSession, tables_dir: str) -> str:
 
 
 def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the study's scan as one CSV; return the rows as written."""
-    return _read_results(spark, _written_scan(spark, tables_dir))
+    """Write the study's scan as one CSV; return the rows that were written."""
+    storage.checkpoint_root(spark)
+    results = summary_scan(spark, tables_dir).checkpoint()
+    _write_results(results, f"{storage.fresh_folder(spark, 'written-results')}/results.csv")
+    return results
 
 
 def read_results(spark: SparkSession, tables_dir: str) -> DataFrame:

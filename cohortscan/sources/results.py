@@ -10,6 +10,8 @@ and null fields into nulls.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +30,15 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+STATISTICS = ("Beta", "SE", "log10p")
+
+
 def _with_nan_markers(results: DataFrame) -> DataFrame:
+    """Missing statistics as NaN; a missing frequency stays an empty field."""
     out = []
     for field in results.schema.fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        if field.name in STATISTICS:
             c = F.coalesce(c, F.lit(float("nan")))
         out.append(c.alias(field.name))
     return results.select(*out)
@@ -47,7 +53,7 @@ def write_results(results: DataFrame, path: str, columns: list[str] | None = Non
     cols = columns or [f.name for f in RESULT_SCHEMA.fields]
     if storage.exists(spark, path):
         raise FileExistsError(path)
-    work = f"{path}.parts"
+    work = f"{path}.parts-{uuid.uuid4().hex[:12]}"  # its own, so a stopped attempt blocks no later one
     (_with_nan_markers(results.select(*cols)).repartition(1)
      .write.option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -207,3 +207,24 @@ def test_repartitioning_changes_nothing(spark, small_tables):
     redone = run(again.select("Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols"))
     from tests.helpers import assert_same_rows
     assert_same_rows(redone.collect(), base.collect(), rel=0.0)
+
+
+@pytest.mark.parametrize("case_alleles, control_alleles", [(1, 0), (0, 1)])
+def test_one_allele_in_one_cohort_has_a_penalised_maximum(spark, case_alleles, control_alleles):
+    n = 100
+    row = _frame(spark, [(case_alleles, n, control_alleles, n)])
+    got = fit_effects(row, firth=True).first()
+    f = 1 / (4 * n)
+    weights, dosage = np.array([(1 - f) ** 2, 2 * f * (1 - f), f * f]), np.arange(3)
+
+    def penalised(a, b):
+        eta = a + b * dosage
+        p = 1 / (1 + np.exp(-eta))
+        v = weights * p * (1 - p)
+        information = v.sum() * (v * dosage ** 2).sum() - (v * dosage).sum() ** 2
+        fit = a / 2 + b * case_alleles / (2 * n) - (weights * np.log1p(np.exp(eta))).sum()
+        return 2 * n * fit + 0.5 * math.log(information)
+
+    best = penalised(got["Alpha"], got["Beta"])
+    for da, db in [(1e-3, 0), (-1e-3, 0), (0, 1e-2), (0, -1e-2), (0.5, 0), (0, 1), (0, -1), (0, 4), (0, -4)]:
+        assert penalised(got["Alpha"] + da, got["Beta"] + db) < best

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cohortscan.operators.manhattan import chromosome_offsets, autosome_points, manhattan_points, thin_results
-from cohortscan.sources.results import read_results, write_results
+from cohortscan.sources.results import RESULT_SCHEMA, read_results, write_results
 
 SCHEMA = ("Variant string, FreqCases double, Ncases bigint, FreqControls double, Ncontrols bigint, "
           "Beta double, SE double, log10p double")
@@ -63,3 +63,11 @@ def test_plot_points_are_placed_and_ordered(spark):
         assert p["x"] == p["BP"] + sum(v for c, v in max_bp.items() if c < p["CHR"])
     offsets = {r["CHR"]: r["offset"] for r in chromosome_offsets(autosome_points(df)).collect()}
     assert offsets[1] == 0 and offsets[2] == max_bp[1]
+
+
+def test_missing_frequencies_stay_apart_from_untested_statistics(spark, tmp_path):
+    rows = [("a", float("nan"), 1, None, 1, None, None, None), ("b", 0.5, 2, 0.25, 2, 1.0, 2.0, 3.0)]
+    path = str(tmp_path / "r.csv")
+    write_results(spark.createDataFrame(rows, RESULT_SCHEMA), path)
+    lines = sorted(open(path).read().splitlines())
+    assert lines[1:] == ["a,NaN,1,,1,NaN,NaN,NaN", "b,0.5,2,0.25,2,1.0,2.0,3.0"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.operators.counting import cohort_allele_counts
 from cohortscan.operators.releases import latest_releases
+from cohortscan.plans import scan_jobs, stream_jobs
 from cohortscan.streaming import calls as call_streams
 from cohortscan.streaming import releases as release_streams
 from cohortscan.streaming.incremental import IncrementalAlleleCounts
@@ -101,3 +102,15 @@ def test_incremental_counts_ignore_repeated_offers(spark, small_tables):
     table.offer(calls.where(F.col("batch") == batches[-1]))
     want = cohort_allele_counts(calls, members, COHORTS).select("a_id", "cohort", "alleles")
     assert_same_rows(table.counts().collect(), want.collect())
+
+
+def test_resumed_scan_covers_calls_that_arrived_later(spark, small_tables, tmp_path):
+    calls, members, cohorts = (spark.read.parquet(f"{small_tables}/{t}.parquet") for t in ("genotype_calls", "cohort_members", "cohorts"))
+    folder, state = str(tmp_path / "calls"), str(tmp_path / "state")
+    early = "pmod(xxhash64(a_id, sample_id), 2) = 0"
+    calls.where(early).coalesce(1).write.parquet(folder)
+    first = stream_jobs.resumable_scan(spark, folder, members, cohorts, state).count()
+    calls.where(f"not ({early})").coalesce(1).write.mode("append").parquet(folder)
+    rows = stream_jobs.resumable_scan(spark, folder, members, cohorts, state)
+    assert first < rows.count()
+    assert_same_rows(rows.collect(), scan_jobs.case_control_scan(spark, small_tables).collect())
