@@ -9,6 +9,7 @@ a loop.  Spark writes the table as Parquet, which commits whole tasks only.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from cohortscan.llm import bytehash
 
 BLOCK_TOKENS = 1 << 20
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 BLOCKS = ("part int, block int, doc_ids array<bigint>, sizes array<int>, n_tokens bigint, "
           "ids_by_rank binary, control binary, data binary")
 #: Byte counts of the four values that a control byte describes.
@@ -100,6 +101,12 @@ class WordEncoder:
         return [self._ids(t).tobytes() if p is None else b"".join(map(word, p)) for t, p in zip(texts, parts)]
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(definition)
+
+
 def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> None:
     """Encode ``documents(doc_id, text)`` in ascending id order and write the blocks to ``folder``.
 
@@ -111,7 +118,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
     end = np.array([end_id], np.uint32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, block = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, coded, held = [], [], 0
 
         def packed():
