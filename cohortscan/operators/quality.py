@@ -72,3 +72,24 @@ def write_checked(classified: DataFrame, clean_path: str, quarantine_path: str,
     clean, bad = split_checked(classified)
     clean.write.mode(mode).parquet(clean_path)
     bad.write.mode(mode).parquet(quarantine_path)
+
+
+def sample_call_rates(members: DataFrame, calls: DataFrame, missing_calls: DataFrame, alleles: DataFrame) -> DataFrame:
+    """Calls by label and the call rate of every ``(cohort, sample_id)`` of cleaned ``members``.
+
+    A catalogue variant is missing in a sample that has a missing-call record
+    and no call for it.  Members without calls are kept; the rate is null when
+    the catalogue is empty.
+    """
+    catalogue_rows = alleles.count()
+    missing = (missing_calls.join(alleles.select("a_id"), "a_id", "left_semi")
+               .select("sample_id", "a_id", F.lit(0).alias("call"), F.lit(None).cast("string").alias("type")))
+    called = calls.where(F.col("a_id").isNotNull()).select("sample_id", "a_id", F.lit(1).alias("call"), "type")
+    per_variant = (called.unionAll(missing).groupBy("sample_id", "a_id")
+                   .agg(F.sum("call").alias("calls"), F.count_if(F.col("type") == "hom").alias("hom"),
+                        F.count_if(F.col("type") == "het").alias("het")))
+    per_sample = (per_variant.groupBy("sample_id")
+                  .agg(*[F.sum(c).alias(c) for c in ("calls", "hom", "het")], F.count_if(F.col("calls") == 0).alias("missing")))
+    return (members.select("cohort", "sample_id").join(per_sample, "sample_id", "left").na.fill(0, ["calls", "hom", "het", "missing"])
+            .select("cohort", "sample_id", "calls", "hom", "het", (F.col("calls") - F.col("hom") - F.col("het")).alias("other"), "missing",
+                    (1 - F.try_divide(F.col("missing"), F.lit(catalogue_rows))).alias("call_rate")))

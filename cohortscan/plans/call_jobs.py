@@ -119,6 +119,12 @@ def call_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cnt.call_type_profile(read_genotypes(spark, tables_dir))
 
 
+def sample_call_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call rates of cases and controls, to spot samples that would distort frequencies."""
+    return quality.sample_call_rates(co.clean_members(_members(spark, tables_dir), [CASE, CONTROL]), _calls(spark, tables_dir),
+                                     read_table(spark, tables_dir, "missing_calls"), read_table(spark, tables_dir, "alleles"))
+
+
 def duplicate_calls_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cnt.duplicate_calls_report(read_genotypes(spark, tables_dir))
 

@@ -44,3 +44,16 @@ def test_frequency_quantiles_fall_in_the_rank_window(spark, data_dir):
     for q, v in got.items():
         ranks = [i for i, x in enumerate(values, start=1) if x == v]
         assert ranks and min(abs(k - q * m) for k in ranks) <= max(1.0, 0.001 * m), (q, v)
+
+
+def test_sample_call_rates(spark):
+    members = spark.createDataFrame([("a", "1"), ("b", "1"), ("a", "2"), ("b", "3")], "cohort string, sample_id string")
+    calls = spark.createDataFrame([("1", "v1", "hom"), ("1", "v1", "hom"), ("1", "v2", "het"), ("1", "v3", None), ("1", None, "het"),
+                                   ("2", "v1", "HOM"), ("9", "v1", "het")], "sample_id string, a_id string, type string")
+    missing = spark.createDataFrame([("1", "v1"), ("1", "v4"), ("1", "v4"), ("2", "v2"), ("2", "v3"), ("2", "unknown"), ("2", None)],
+                                    "sample_id string, a_id string")
+    alleles = spark.createDataFrame([("v1",), ("v2",), ("v3",), ("v4",)], "a_id string")
+    got = {tuple(r) for r in quality.sample_call_rates(members, calls, missing, alleles).collect()}
+    assert got == {("a", "1", 4, 2, 1, 1, 1, 0.75), ("b", "1", 4, 2, 1, 1, 1, 0.75),
+                   ("a", "2", 1, 0, 0, 1, 2, 0.5), ("b", "3", 0, 0, 0, 0, 0, 1.0)}
+    assert quality.sample_call_rates(members, calls, missing, alleles.limit(0)).where("call_rate is null").count() == 4
