@@ -1,8 +1,8 @@
 """Quality checks that set aside input rows the association work cannot use.
 
 Each row gets the first failing reason; passing rows go to a clean table and
-failing rows, with their reason, to a quarantine table.  Both are computed in
-one narrow pass, so splitting costs no shuffle.
+failing rows, with their reason, to a quarantine table.  Writing both reads the
+input twice, without a shuffle.
 """
 
 from __future__ import annotations
