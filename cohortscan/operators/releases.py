@@ -5,7 +5,7 @@ replaces an earlier one for the same ``(study, Variant)``.  The merge keeps,
 per key, the maximum of ``struct(released_at, values...)``: a commutative,
 associative and idempotent reduction, so merging the same rows again, in
 any order or grouping, gives the same table, and a late-arriving older
-release never overwrites a newer one.  It is a hash aggregation with
+release never overwrites a newer one.  It is an aggregation with
 map-side partial maxima, so a study or variant holding many rows sends one
 row per task and key through the shuffle.
 """
