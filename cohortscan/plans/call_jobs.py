@@ -147,18 +147,18 @@ def validate_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Each constant states, in plain SQL, what the job of the same subject returns
 # with its default parameters; tests compare the Spark job with it.
 
-_CLEAN_MEMBERS = r"""
+CLEAN_MEMBERS = r"""
 clean AS (
   SELECT DISTINCT cohort, regexp_replace(sample_id, '^\s+|\s+$', '', 'g') AS sample_id
   FROM cohort_members),
 members AS (SELECT cohort, sample_id FROM clean WHERE sample_id <> '')"""
 
-COHORT_MEMBER_IDS_SQL = f"""WITH {_CLEAN_MEMBERS}
+COHORT_MEMBER_IDS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT sample_id FROM members WHERE cohort = 'ever_smokers'"""
 
 EVER_SMOKER_IDS_SQL = """SELECT CAST(eid AS VARCHAR) AS sample_id FROM participants WHERE smoking = 'Ever'"""
 
-COHORT_CHECK_SQL = f"""WITH {_CLEAN_MEMBERS},
+COHORT_CHECK_SQL = f"""WITH {CLEAN_MEMBERS},
 known AS (SELECT DISTINCT CAST(eid AS VARCHAR) AS sample_id FROM participants),
 flags AS (
   SELECT m.sample_id, bool_or(m.cohort = 'ever_smokers') AS in_case,
@@ -177,38 +177,38 @@ SELECT
   count(*) FILTER (WHERE in_case AND in_control) AS overlap
 FROM flags"""
 
-COHORT_SIZES_SQL = f"""WITH {_CLEAN_MEMBERS}
+COHORT_SIZES_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT c.cohort, count(m.sample_id) AS size
 FROM cohorts c LEFT JOIN members m ON m.cohort = c.cohort
 GROUP BY c.cohort"""
 
-COHORT_OVERLAP_SQL = f"""WITH {_CLEAN_MEMBERS}
+COHORT_OVERLAP_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT sample_id FROM members WHERE cohort = 'ever_smokers'
 INTERSECT
 SELECT sample_id FROM members WHERE cohort = 'never_smokers'"""
 
-UNKNOWN_MEMBERS_SQL = f"""WITH {_CLEAN_MEMBERS}
+UNKNOWN_MEMBERS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT cohort, sample_id FROM members
 WHERE sample_id NOT IN (SELECT CAST(eid AS VARCHAR) FROM participants)"""
 
-WITHDRAWN_MEMBERS_SQL = f"""WITH {_CLEAN_MEMBERS}
+WITHDRAWN_MEMBERS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT cohort, sample_id FROM members
 WHERE sample_id IN (SELECT CAST(eid AS VARCHAR) FROM participants WHERE withdrawn)"""
 
 CALL_DOSAGE_SQL = """SELECT a_id, sample_id, CASE WHEN type = 'hom' THEN 2 ELSE 1 END AS dosage
 FROM genotype_calls WHERE a_id IS NOT NULL"""
 
-COHORT_CALLS_SQL = f"""WITH {_CLEAN_MEMBERS}
+COHORT_CALLS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT * FROM genotype_calls
 WHERE sample_id IN (SELECT sample_id FROM members WHERE cohort = 'ever_smokers')"""
 
-COHORT_ALLELE_COUNTS_SQL = f"""WITH {_CLEAN_MEMBERS}
+COHORT_ALLELE_COUNTS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT a_id, sum(CASE WHEN type = 'hom' THEN 2 ELSE 1 END) AS ac
 FROM genotype_calls
 WHERE a_id IS NOT NULL AND sample_id IN (SELECT sample_id FROM members WHERE cohort = 'ever_smokers')
 GROUP BY a_id"""
 
-_CASE_CONTROL_COUNTS = f"""{_CLEAN_MEMBERS},
+_CASE_CONTROL_COUNTS = f"""{CLEAN_MEMBERS},
 sizes AS (
   SELECT count(*) FILTER (WHERE cohort = 'ever_smokers') AS n1,
          count(*) FILTER (WHERE cohort = 'never_smokers') AS n0 FROM members),
@@ -234,25 +234,25 @@ SELECT a_id AS Variant,
 FROM counts, sizes
 WHERE case_ac IS NOT NULL OR control_ac IS NOT NULL"""
 
-CARRIERS_PER_COHORT_SQL = f"""WITH {_CLEAN_MEMBERS}
+CARRIERS_PER_COHORT_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT g.a_id, m.cohort, count(DISTINCT g.sample_id) AS carriers, count(*) AS calls
 FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
 WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
 GROUP BY g.a_id, m.cohort"""
 
-BATCH_ALLELE_COUNTS_SQL = f"""WITH {_CLEAN_MEMBERS}
+BATCH_ALLELE_COUNTS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT g.batch, g.a_id, m.cohort, sum(CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) AS alleles
 FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
 WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
 GROUP BY g.batch, g.a_id, m.cohort"""
 
-COHORT_ALLELE_AND_CALL_COUNTS_SQL = f"""WITH {_CLEAN_MEMBERS}
+COHORT_ALLELE_AND_CALL_COUNTS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT g.a_id, m.cohort, sum(CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) AS alleles, count(*) AS calls
 FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
 WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')
 GROUP BY g.a_id, m.cohort"""
 
-COHORT_ALLELE_TOTALS_SQL = f"""WITH {_CLEAN_MEMBERS}
+COHORT_ALLELE_TOTALS_SQL = f"""WITH {CLEAN_MEMBERS}
 SELECT g.a_id, m.cohort, sum(CASE WHEN g.type = 'hom' THEN 2 ELSE 1 END) AS alleles
 FROM genotype_calls g JOIN members m ON m.sample_id = g.sample_id
 WHERE g.a_id IS NOT NULL AND m.cohort IN ('ever_smokers', 'never_smokers')

@@ -66,9 +66,23 @@ def write_results(results: DataFrame, path: str, columns: list[str] | None = Non
     return path
 
 
-def read_results(spark: SparkSession, path: str, schema: T.StructType = RESULT_SCHEMA) -> DataFrame:
-    """Load a result CSV with the declared schema; ``NaN``/empty/null become null."""
-    df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+def write_result_parts(results: DataFrame, folder: str) -> str:
+    """Write ``results`` as CSV part files without header lines, one for each task.
+
+    For tables too large for one file.  Fails if ``folder`` exists, so its parts
+    are all of one run; under one header line they make the file of
+    :func:`write_results`.
+    """
+    (_with_nan_markers(results.select(*RESULT_SCHEMA.fieldNames()))
+     .write.option("header", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(folder))
+    return folder
+
+
+def read_results(spark: SparkSession, path: str, schema: T.StructType = RESULT_SCHEMA, header: bool = True) -> DataFrame:
+    """Load a result CSV, or with ``header=False`` a folder of parts; ``NaN``/empty/null become null."""
+    df = (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("nanValue", "NaN").csv(path))
     out = []
