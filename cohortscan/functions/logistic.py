@@ -17,9 +17,8 @@ and ``m_c = sum_g w_g p_g g^c``, the score per person is
 
 The solver is Newton's method (for this canonical link it equals Fisher
 scoring) started at ``(ln(n1/n0), 0)``, with each step scaled down to a largest
-component of 2.  It runs as one ``aggregate`` fold over a state struct inside
-the JVM: no Python worker is involved, and rows that converged skip the rest
-of the fold.
+component of 2.  Every step is taken for a whole Arrow batch of variants at
+once, and variants that have settled drop out of the batch.
 
 With ``firth=True`` the score gains the gradient of the Jeffreys-prior penalty
 ``1/2 * ln(e0*e2 - e1^2)`` (Firth 1993): with ``t_c = sum_g w_g v_g (1-2p_g) g^c``,
@@ -30,16 +29,15 @@ penalised estimate is finite even when the ordinary one does not exist.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_TOLERANCE = 1e-10
 DEFAULT_MAX_ITER = 100
 MAX_STEP = 2.0
-
-def softplus(x: Column) -> Column:
-    """``ln(1 + exp(x))`` without overflow."""
-    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
+_DOSAGES = np.arange(3.0)[:, None]
 
 
 def pooled_frequency(f1: Column, n1: Column, f0: Column, n0: Column) -> Column:
@@ -64,160 +62,70 @@ def valid_inputs(f1: Column, n1: Column, f0: Column, n0: Column) -> Column:
             & (n1 >= 1) & (n0 >= 1))
 
 
-def no_finite_estimate(f1: Column, n1: Column, f0: Column, n0: Column) -> Column:
-    """True when the ordinary maximum-likelihood estimate does not exist.
-
-    With ``W_g = N*w_g`` people expected at genotype ``g``, the estimate exists
-    exactly when the case allele count ``2*n1*f1`` lies strictly between
-    ``max(0, n1-W0) + max(0, n1-W0-W1)`` and ``min(n1, W2) + min(n1, W1+W2)``:
-    outside that range cases and controls are separated by genotype.  A small
-    relative tolerance absorbs rounding in the bounds.  Assumes valid inputs.
-    """
-    f = pooled_frequency(f1, n1, f0, n0)
-    N = (n1 + n0).cast("double")
-    m = n1.cast("double")
-    W0 = N * (1.0 - f) * (1.0 - f)
-    W1 = N * 2.0 * f * (1.0 - f)
-    W2 = N * f * f
-    zero = F.lit(0.0)
-    low = F.greatest(zero, m - W0) + F.greatest(zero, m - W0 - W1)
-    high = F.least(m, W2) + F.least(m, W1 + W2)
-    count = 2.0 * m * f1
-    eps = 1e-9 * F.greatest(F.lit(1.0), high)
-    return ~((count > low + eps) & (count < high - eps))
-
-
-def _sig(x: str) -> str:
-    return f"(1D / (1D + exp(-({x}))))"
-
-
-def _state_sql(a: str, b: str, done: str, failed: str, it: str) -> str:
-    return f"named_struct('a', {a}, 'b', {b}, 'done', {done}, 'failed', {failed}, 'it', {it})"
-
-
-def _finite_sql(x: str) -> str:
-    return f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) < double('inf'))"
-
-
-def _probabilities_sql(s: str) -> str:
-    a, b = f"{s}.a", f"{s}.b"
-    return ("named_struct("
-            f"'p0', {_sig(a)}, 'p1', {_sig(f'{a} + {b}')}, 'p2', {_sig(f'{a} + 2D * {b}')})")
-
-
-def _moments_sql(c: str, p: str, firth: bool) -> str:
-    """Per-person moments at the current point, from probabilities ``p``."""
-    v0, v1, v2 = (f"{p}.p0 * (1D - {p}.p0)", f"{p}.p1 * (1D - {p}.p1)",
-                  f"{p}.p2 * (1D - {p}.p2)")
-    w0, w1, w2 = f"{c}.w0", f"{c}.w1", f"{c}.w2"
-    fields = [
-        ("e0", f"{w0} * {v0} + {w1} * {v1} + {w2} * {v2}"),
-        ("e1", f"{w1} * {v1} + 2D * {w2} * {v2}"),
-        ("e2", f"{w1} * {v1} + 4D * {w2} * {v2}"),
-        ("m0", f"{w0} * {p}.p0 + {w1} * {p}.p1 + {w2} * {p}.p2"),
-        ("m1", f"{w1} * {p}.p1 + 2D * {w2} * {p}.p2"),
-    ]
-    if firth:
-        u0 = f"({w0} * {v0} * (1D - 2D * {p}.p0))"
-        u1 = f"({w1} * {v1} * (1D - 2D * {p}.p1))"
-        u2 = f"({w2} * {v2} * (1D - 2D * {p}.p2))"
-        fields += [("t0", f"{u0} + {u1} + {u2}"), ("t1", f"{u1} + 2D * {u2}"),
-                   ("t2", f"{u1} + 4D * {u2}"), ("t3", f"{u1} + 8D * {u2}")]
-    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields) + ")"
-
-
-def _let_sql(value: str, var: str, body: str) -> str:
-    """Evaluate ``value`` once as lambda variable ``var`` inside ``body``."""
-    return f"transform(array({value}), {var} -> {body})[0]"
-
-
-def _step_sql(c: str, s: str, firth: bool, tol: float) -> str:
-    """One damped Newton (Fisher-scoring) step from state ``s``."""
-    ua, ub = f"{c}.pi - m.m0", f"{c}.t1 - m.m1"
-    if firth:
-        ua += f" + try_divide(m.t0 * m.e2 + m.t2 * m.e0 - 2D * m.t1 * m.e1, 2D * d.D * {c}.N)"
-        ub += f" + try_divide(m.t1 * m.e2 + m.t3 * m.e0 - 2D * m.t2 * m.e1, 2D * d.D * {c}.N)"
-    cap = f"{MAX_STEP!r}D"
-    # The penalty's own slope is left out of the step, so full steps can swing
-    # between two points when one cohort carries a single allele; halves settle.
-    part = "0.5D" if firth else "1D"
-    scale = f"({part} * CASE WHEN z > {cap} THEN {cap} / z ELSE 1D END)"
-    moved = _state_sql(f"{s}.a + {scale} * u.da", f"{s}.b + {scale} * u.db",
-                       f"z <= {tol!r}D", "false", f"{s}.it + 1")
-    stuck = _state_sql(f"{s}.a", f"{s}.b", "false", "true", f"{s}.it + 1")
-    update = _let_sql(
-        "named_struct('da', try_divide(m.e2 * d.ua - m.e1 * d.ub, d.D), "
-        "'db', try_divide(m.e0 * d.ub - m.e1 * d.ua, d.D))",
-        "u",
-        f"CASE WHEN NOT ({_finite_sql('u.da')} AND {_finite_sql('u.db')} AND d.D > 0D) "
-        f"THEN {stuck} ELSE {_let_sql('greatest(abs(u.da), abs(u.db))', 'z', moved)} END")
-    if firth:
-        det = _let_sql("m.e0 * m.e2 - m.e1 * m.e1", "det",
-                       _let_sql(f"named_struct('D', det, 'ua', {ua.replace('d.D', 'det')}, "
-                                f"'ub', {ub.replace('d.D', 'det')})", "d", update))
-    else:
-        det = _let_sql(f"named_struct('D', m.e0 * m.e2 - m.e1 * m.e1, 'ua', {ua}, 'ub', {ub})",
-                       "d", update)
-    return _let_sql(_probabilities_sql(s), "p", _let_sql(_moments_sql(c, "p", firth), "m", det))
-
-
-def _finish_sql(c: str, s: str) -> str:
-    """Estimates and the (unpenalised) standard error at the final state ``s``."""
-    se = f"sqrt(try_divide(m.e0, {c}.N * (m.e0 * m.e2 - m.e1 * m.e1)))"
-    body = _let_sql(
-        se, "se",
-        _let_sql(f"{s}.done AND NOT {s}.failed AND {_finite_sql(f'{s}.a')} AND "
-                 f"{_finite_sql(f'{s}.b')} AND {_finite_sql('se')}", "ok",
-                 "named_struct('alpha', CASE WHEN ok THEN " + f"{s}.a END, 'beta', CASE WHEN ok THEN "
-                 f"{s}.b END, 'se', CASE WHEN ok THEN se END, 'converged', ok, 'iterations', {s}.it)"))
-    return _let_sql(_probabilities_sql(s), "p", _let_sql(_moments_sql(c, "p", False), "m", body))
-
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def fit_sql(f1: str, n1: str, f0: str, n0: str, *, firth: bool = False,
-            tol: float = DEFAULT_TOLERANCE, max_iter: int = DEFAULT_MAX_ITER) -> str:
-    """SQL text of :func:`fit_additive_logistic` over the named columns."""
-    F1, N1, F0, N0 = _q(f1), _q(n1), _q(f0), _q(n0)
-    N = f"CAST({N1} + {N0} AS DOUBLE)"
-    pi = f"(CAST({N1} AS DOUBLE) / {N})"
-    f = f"({pi} * {F1} + (1D - {pi}) * {F0})"
-    consts = (f"named_struct('w0', (1D - {f}) * (1D - {f}), 'w1', 2D * {f} * (1D - {f}), "
-              f"'w2', {f} * {f}, 'pi', {pi}, 'N', {N}, "
-              f"'a0', ln(CAST({N1} AS DOUBLE) / CAST({N0} AS DOUBLE)), 't1', 2D * {pi} * {F1})")
-    start = _state_sql("c.a0", "0D", "false", "false", "0")
-    # Steps run in blocks: a converged row skips whole blocks with one check.
-    block = max(1, int(round(max_iter ** 0.5)))
-    blocks = -(-int(max_iter) // block)
-    inner = (f"aggregate(sequence(1, {block}), s, (t, j) -> CASE WHEN t.done OR t.failed "
-             f"OR t.it >= {int(max_iter)} THEN t ELSE {_step_sql('c', 't', firth, tol)} END)")
-    fold = (f"aggregate(sequence(1, {blocks}), {start}, "
-            f"(s, i) -> CASE WHEN s.done OR s.failed THEN s ELSE {inner} END)")
-    return _let_sql(consts, "c", _let_sql(fold, "s", _finish_sql("c", "s")))
-
-
-def fit_additive_logistic(f1, n1, f0, n0, *, firth: bool = False, tol: float = DEFAULT_TOLERANCE,
-                          max_iter: int = DEFAULT_MAX_ITER) -> Column:
-    """Struct ``(alpha, beta, se, converged, iterations)`` of the per-variant fit.
-
-    Arguments are column names.  Callers gate invalid, untestable and (for the
-    ordinary fit) separated rows before calling, so the fold only runs on rows
-    that have an estimate.  ``alpha``, ``beta`` and ``se`` are null when the
-    solver does not converge within ``max_iter`` steps.  The fold is built as
-    one SQL expression so that the JVM parses it in a single call.
+def _case_probabilities(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Case probability of each genotype (rows) and variant (columns)."""
+    return 1 / (1 + np.exp(-(a + b * _DOSAGES)))
+
+
+def _moments(weighted: np.ndarray, up_to: int) -> list[np.ndarray]:
+    return [(weighted * _DOSAGES ** c).sum(axis=0) for c in range(up_to + 1)]
+
+
+def solve(f1: np.ndarray, n1: np.ndarray, f0: np.ndarray, n0: np.ndarray, firth: bool = False,
+          tol: float = DEFAULT_TOLERANCE, max_iter: int = DEFAULT_MAX_ITER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``alpha, beta, se`` of each variant; NaN in all three where the solver does not settle."""
+    with np.errstate(all="ignore"):
+        n = n1 + n0
+        pi = n1 / n
+        f = pi * f1 + (1 - pi) * f0
+        w = np.stack([(1 - f) ** 2, 2 * f * (1 - f), f ** 2])
+        a, b, settled = np.log(n1 / n0), np.zeros(len(n)), np.zeros(len(n), bool)
+        rows = np.arange(len(n))
+        for _ in range(max_iter):
+            if not len(rows):
+                break
+            wr, p = w[:, rows], _case_probabilities(a[rows], b[rows])
+            e0, e1, e2 = _moments(wr * p * (1 - p), 2)
+            m0, m1 = _moments(wr * p, 1)
+            det = e0 * e2 - e1 * e1
+            ua, ub = pi[rows] - m0, 2 * pi[rows] * f1[rows] - m1
+            if firth:
+                t0, t1, t2, t3 = _moments(wr * p * (1 - p) * (1 - 2 * p), 3)
+                ua += (t0 * e2 + t2 * e0 - 2 * t1 * e1) / (2 * det * n[rows])
+                ub += (t1 * e2 + t3 * e0 - 2 * t2 * e1) / (2 * det * n[rows])
+            da, db = (e2 * ua - e1 * ub) / det, (e0 * ub - e1 * ua) / det
+            size = np.maximum(np.abs(da), np.abs(db))
+            able = np.isfinite(size) & (det > 0)
+            # The penalty's own slope is left out of the step, so full steps can swing
+            # between two points when one cohort carries a single allele; halves settle.
+            scale = np.minimum(1, MAX_STEP / np.maximum(size, tol)) * (0.5 if firth else 1)
+            a[rows[able]] += (scale * da)[able]
+            b[rows[able]] += (scale * db)[able]
+            settled[rows[able & (size <= tol)]] = True
+            rows = rows[able & (size > tol)]
+        p = _case_probabilities(a, b)
+        e0, e1, e2 = _moments(w * p * (1 - p), 2)
+        se = np.sqrt(e0 / (n * (e0 * e2 - e1 * e1)))
+        settled &= np.isfinite(a + b + se)
+        return tuple(np.where(settled, x, np.nan) for x in (a, b, se))
+
+
+def fit_additive_logistic(f1: Column, n1: Column, f0: Column, n0: Column, *, firth: bool = False,
+                          tol: float = DEFAULT_TOLERANCE, max_iter: int = DEFAULT_MAX_ITER) -> Column:
+    """Struct ``(alpha, beta, se, converged)`` of the per-variant fit.
+
+    Rows with a null input are skipped and get null fields; callers null the
+    inputs of rows that cannot or need not be fitted.  ``alpha``, ``beta`` and
+    ``se`` are null when the solver does not settle within ``max_iter`` steps.
     """
-    return F.expr(fit_sql(f1, n1, f0, n0, firth=firth, tol=tol, max_iter=max_iter))
-
-
-def log_likelihood(alpha: Column, beta: Column, f1: Column, n1: Column, n0: Column,
-                   f: Column) -> Column:
-    """``l(alpha, beta)`` of the model above (without the Firth penalty)."""
-    N = (n1 + n0).cast("double")
-    w0 = (1.0 - f) * (1.0 - f)
-    w1 = 2.0 * f * (1.0 - f)
-    w2 = f * f
-    return (n1 * alpha + 2.0 * n1 * f1 * beta
-            - N * (w0 * softplus(alpha) + w1 * softplus(alpha + beta)
-                   + w2 * softplus(alpha + 2.0 * beta)))
+    @F.arrow_udf("alpha double, beta double, se double, converged boolean")
+    def fit(f1: pa.Array, n1: pa.Array, f0: pa.Array, n0: pa.Array) -> pa.Array:
+        inputs = np.stack([x.to_numpy(zero_copy_only=False).astype(float) for x in (f1, n1, f0, n0)])
+        wanted = ~np.isnan(inputs).any(axis=0)
+        out = np.full((3, len(wanted)), np.nan)
+        out[:, wanted] = solve(*inputs[:, wanted], firth=firth, tol=tol, max_iter=max_iter)
+        missing = np.isnan(out[0])
+        return pa.StructArray.from_arrays([*(pa.array(x, mask=missing) for x in out), pa.array(~missing, mask=~wanted)],
+                                          names=["alpha", "beta", "se", "converged"])
+
+    return fit(f1, n1.cast("double"), f0, n0.cast("double"))

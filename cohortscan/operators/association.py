@@ -3,8 +3,8 @@
 Every operator takes and returns a per-variant table with the columns
 ``Variant, FreqCases, Ncases, FreqControls, Ncontrols`` (``f1, n1, f0, n0``),
 so it serves genotype-derived frequencies and outside studies' summary
-frequencies alike.  Nothing here shuffles: each row is fitted on its own,
-inside the JVM, and options are resolved while the plan is built.
+frequencies alike.  Nothing here shuffles: rows are fitted in Arrow batches
+where they lie, and options are resolved while the plan is built.
 
 Each row gets one status, first match wins:
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cohortscan.functions.chisq import chi2_log10_sf, chi2_log10_sf_sql
 from cohortscan.functions.firth_published import published_firth_sql
 from cohortscan.functions.logistic import (
-    DEFAULT_MAX_ITER, DEFAULT_TOLERANCE, fit_sql, no_finite_estimate, pooled_frequency, valid_inputs,
+    DEFAULT_MAX_ITER, DEFAULT_TOLERANCE, fit_additive_logistic, pooled_frequency,
 )
 
 FREQUENCY_COLUMNS = ["Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols"]
@@ -79,7 +79,14 @@ def _pooled_sql() -> str:
 
 
 def status_sql(min_maf: float = 0.001, firth: bool = False) -> str:
-    """SQL text of the row status (first match wins), over the frequency columns."""
+    """SQL text of the row status (first match wins), over the frequency columns.
+
+    With ``W_g = N*w_g`` people expected at genotype ``g``, the ordinary estimate
+    exists exactly when the case allele count ``2*n1*f1`` lies strictly between
+    ``max(0, n1-W0) + max(0, n1-W0-W1)`` and ``min(n1, W2) + min(n1, W1+W2)``:
+    outside that range cases and controls are separated by genotype.  A small
+    relative tolerance absorbs rounding in the bounds.
+    """
     f = _pooled_sql()
     valid = ("FreqCases IS NOT NULL AND NOT isnan(FreqCases) AND FreqCases >= 0D AND FreqCases <= 1D "
              "AND FreqControls IS NOT NULL AND NOT isnan(FreqControls) AND FreqControls >= 0D "
@@ -102,10 +109,6 @@ def status_sql(min_maf: float = 0.001, firth: bool = False) -> str:
             f"WHEN {degenerate} THEN 'separated' ELSE 'ok' END")
 
 
-def status_column(min_maf: float = 0.001, firth: bool = False) -> Column:
-    return F.expr(status_sql(min_maf, firth))
-
-
 _EMPTY_FIT = ("named_struct('alpha', CAST(NULL AS DOUBLE), 'beta', CAST(NULL AS DOUBLE), "
               "'se', CAST(NULL AS DOUBLE), 'converged', CAST(NULL AS BOOLEAN), 'iterations', CAST(NULL AS INT))")
 _STATUS_AFTER_FIT = "CASE WHEN status = 'ok' AND NOT converged THEN 'not_converged' ELSE status END"
@@ -115,17 +118,17 @@ def _fit(df: DataFrame, min_maf: float, firth: bool, tol: float, max_iter: int,
          firth_form: str = "standard") -> DataFrame:
     """Add ``status`` and the fit fields, expanded through a generator.
 
-    The fold is wrapped in ``inline(array(...))`` so that later projections and
+    The fit is wrapped in ``inline(array(...))`` so that later projections and
     filters on its fields cannot be rewritten into several copies of it.
     """
+    staged = df.select("*", F.expr(status_sql(min_maf, firth)).alias("status"))
     if firth and firth_form == "published":
         fit = published_firth_sql("FreqCases", "Ncases", "FreqControls", "Ncontrols")
+        fit = F.expr(f"CASE WHEN status = 'ok' THEN {fit} ELSE {_EMPTY_FIT} END")
     else:
-        fit = fit_sql("FreqCases", "Ncases", "FreqControls", "Ncontrols",
-                      firth=firth, tol=tol, max_iter=max_iter)
-    staged = df.select("*", F.expr(status_sql(min_maf, firth)).alias("status"))
-    return staged.select("*", F.inline(F.array(F.expr(
-        f"CASE WHEN status = 'ok' THEN {fit} ELSE {_EMPTY_FIT} END"))))
+        usable = [F.when(F.col("status") == "ok", c) for c in _inputs(df)]
+        fit = fit_additive_logistic(*usable, firth=firth, tol=tol, max_iter=max_iter)
+    return staged.select("*", F.inline(F.array(fit)))
 
 
 def fit_effects(freqs: DataFrame, *, firth: bool = False, min_maf: float = 0.0,
@@ -151,8 +154,7 @@ def fit_effects(freqs: DataFrame, *, firth: bool = False, min_maf: float = 0.0,
 
 def separation_check(freqs: DataFrame) -> DataFrame:
     """Valid rows whose ordinary logistic estimate does not exist."""
-    f1, n1, f0, n0 = _inputs(freqs)
-    return freqs.where(valid_inputs(f1, n1, f0, n0) & no_finite_estimate(f1, n1, f0, n0))
+    return freqs.where(F.expr(status_sql(min_maf=0.0)) == "separated")
 
 
 _WALD_SQL = "CASE WHEN {b} IS NOT NULL AND {se} IS NOT NULL THEN power({b} / {se}, 2D) END"
