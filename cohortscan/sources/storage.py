@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -126,3 +126,20 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
         parent, _, name = path.rstrip("/").rpartition("/")
         return parent, name
     return path, None
+
+
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of arriving files.
+
+    A micro-batch takes up to ``max_bytes_per_trigger`` of files, one at least,
+    so a backlog is worked off in portions of bounded size; with
+    ``max_files_per_trigger`` it takes that many files instead.
+    """
+    folder, name = stream_source(spark, path)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(folder)

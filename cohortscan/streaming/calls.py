@@ -1,7 +1,7 @@
 """Running allele counts and the association scan over a stream of genotype calls.
 
-Calls are read as a file stream in arrival order (``maxFilesPerTrigger``
-portions); cohort lists are fixed for the run and joined to every micro-batch
+Calls are read as a file stream in arrival order (portions of
+bounded size); cohort lists are fixed for the run and joined to every micro-batch
 by broadcast when their measured size allows it.  Counts are kept as
 per-batch partial sums (see :mod:`cohortscan.streaming.partials`), so a
 restart from the checkpoint neither loses nor double-counts a call, and
@@ -35,20 +35,14 @@ CASE_CONTROL_SCHEMA = T.StructType([
 
 def call_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The genotype-call table at ``path`` read as a stream of arriving files."""
-    schema = spark.read.parquet(path).schema
-    folder, name = storage.stream_source(spark, path)
-    reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return storage.file_stream(spark, path, max_files_per_trigger)
 
 
 def stream_cohort_counts(calls_stream: DataFrame, cohort_members: DataFrame, cohorts: list[str],
                          state_dir: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> None:
     """Consume the calls that have arrived into per-batch ``(a_id, cohort)`` partials."""
-    members = clean_members(cohort_members, cohorts)
+    storage.checkpoint_root(cohort_members.sparkSession)
+    members = clean_members(cohort_members, cohorts).checkpoint()  # every micro-batch reads it
     n = members.count()
 
     def reduce_batch(batch: DataFrame) -> DataFrame:

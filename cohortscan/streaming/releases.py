@@ -24,14 +24,7 @@ CURRENT_SCHEMA = T.StructType([
 
 
 def release_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(path).schema
-    folder, name = storage.stream_source(spark, path)
-    reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return storage.file_stream(spark, path, max_files_per_trigger)
 
 
 def stream_releases(releases: DataFrame, state_dir: str) -> None:

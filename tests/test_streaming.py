@@ -13,6 +13,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortscan.sources import storage
 from cohortscan.operators.counting import cohort_allele_counts
 from cohortscan.operators.releases import latest_releases
 from cohortscan.plans import scan_jobs, stream_jobs
@@ -114,3 +115,14 @@ def test_resumed_scan_covers_calls_that_arrived_later(spark, small_tables, tmp_p
     rows = stream_jobs.resumable_scan(spark, folder, members, cohorts, state)
     assert first < rows.count()
     assert_same_rows(rows.collect(), scan_jobs.case_control_scan(spark, small_tables).collect())
+
+
+def test_a_backlog_is_taken_in_portions_of_bounded_size(spark, small_tables, tmp_path):
+    folder = str(tmp_path / "calls")
+    calls = spark.read.parquet(f"{small_tables}/genotype_calls.parquet").select("a_id", "sample_id", "type")
+    calls.repartition(4).write.parquet(folder)
+    sizes = []
+    (storage.file_stream(spark, folder, max_bytes_per_trigger=1).writeStream.trigger(availableNow=True)
+     .foreachBatch(lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", str(tmp_path / "state"))
+     .start().awaitTermination())
+    assert len(sizes) == 4 and sum(sizes) == calls.count()
