@@ -3,8 +3,8 @@
 Thinning keeps every suggestive result and a fixed-size uniform sample of the
 rest; the sample is the ``n`` rows with the smallest seeded 64-bit hash of the
 row, so a run is repeatable for a fixed seed, independent of partitioning, and
-survives task retries.  Only ``n`` rows per task travel to the final top-n
-merge.  Chromosome offsets come from a per-chromosome aggregate of at most 22
+survives task retries.  Rows are counted per range of hashes first, so only the
+sample and the rest of its last range are put in order.  Chromosome offsets come from a per-chromosome aggregate of at most 22
 rows, which is broadcast back.
 """
 
@@ -18,6 +18,7 @@ from cohortscan.functions.keys import AUTOSOMES, SEX_CHROMOSOMES, parse_variant
 SUGGESTIVE_LOG10P = 1.3
 THIN_SIZE = 10_000
 THIN_SEED = 5131989
+_HASH_RANGES = 1 << 16
 
 
 def drop_untested(results: DataFrame) -> DataFrame:
@@ -47,15 +48,21 @@ def thin_results(results: DataFrame, n: int = THIN_SIZE, threshold: float = SUGG
                  seed: int = THIN_SEED) -> DataFrame:
     """Every tested row above ``threshold`` plus ``min(n, m)`` of the ``m`` others.
 
-    Rows with null or NaN ``log10p`` are dropped first.  Rows are unchanged.
+    Rows with null or NaN ``log10p`` are dropped first.  Rows are unchanged;
+    repeated ones are drawn one by one.  Reads ``results`` three times.
     """
     tested = drop_untested(results)
     cols = tested.columns
     hits = tested.where(F.col("log10p") > threshold)
     rest = tested.where(F.col("log10p") <= threshold)
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    sample = (rest.withColumn("_draw", key)
-              .orderBy("_draw", *cols).limit(n).drop("_draw"))
+    drawn = (rest.groupBy(*cols).agg(F.count("*").alias("_times"))
+             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_time"))
+             .withColumn("_draw", F.xxhash64(F.lit(seed), "_time", *cols))
+             .withColumn("_range", F.pmod("_draw", F.lit(_HASH_RANGES))))
+    so_far = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    last = drawn.groupBy("_range").count().withColumn("_before", so_far).where(F.col("_before") < n).agg(F.max("_range")).first()[0]
+    order = ("_range", "_draw", *cols)
+    sample = drawn.where(F.col("_range") <= F.lit(last)).orderBy(*order).limit(n).select(*cols)
     return hits.unionByName(sample)
 
 

@@ -1,14 +1,15 @@
 """Quality checks that set aside input rows the association work cannot use.
 
 Each row gets the first failing reason; passing rows go to a clean table and
-failing rows, with their reason, to a quarantine table.  Writing both reads the
-input twice, without a shuffle.
+failing rows, with their reason, to a quarantine table.  Both are folders of one
+table partitioned by ``passed``, written in one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscan.functions.keys import valid_variant
 
@@ -66,12 +67,12 @@ def validate_summary_freqs(freqs: DataFrame) -> DataFrame:
     return bad
 
 
-def write_checked(classified: DataFrame, clean_path: str, quarantine_path: str,
-                  mode: str = "errorifexists") -> None:
-    """Write the clean and quarantine tables of one classified input as Parquet."""
-    clean, bad = split_checked(classified)
-    clean.write.mode(mode).parquet(clean_path)
-    bad.write.mode(mode).parquet(quarantine_path)
+def write_checked(classified: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write a classified table as Parquet; return its clean rows and, with reasons, its failing ones."""
+    classified.withColumn("passed", F.col("reason").isNull()).write.partitionBy("passed").parquet(folder)
+    schema = T.StructType([*classified.schema, T.StructField("passed", T.BooleanType())])
+    written = classified.sparkSession.read.schema(schema).parquet(folder)
+    return written.where("passed").drop("reason", "passed"), written.where("NOT passed").drop("passed")
 
 
 def sample_call_rates(members: DataFrame, calls: DataFrame, missing_calls: DataFrame, alleles: DataFrame) -> DataFrame:

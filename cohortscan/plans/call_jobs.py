@@ -137,9 +137,8 @@ def validate_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean and quarantined calls to a new folder; return the quarantine rows."""
     calls = _calls(spark, tables_dir)
     require_columns(calls, CALL_TABLE_COLUMNS, "genotype calls")
-    out = storage.fresh_folder(spark, "validated-calls")
-    quality.write_checked(quality.classify_calls(calls), f"{out}/clean", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select(
+    _, failing = quality.write_checked(quality.classify_calls(calls), storage.fresh_folder(spark, "validated-calls"))
+    return failing.select(
         "a_id", "sample_id", "type", "batch", "loaded_at", "reason")
 
 

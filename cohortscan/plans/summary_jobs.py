@@ -129,10 +129,9 @@ def upsert_summary_freqs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_summary_freqs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean and quarantined frequency rows; return the quarantine rows."""
-    out = storage.fresh_folder(spark, "validated-freqs")
-    quality.write_checked(quality.classify_summary_freqs(_summary(spark, tables_dir)),
-                          f"{out}/clean", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select(
+    _, failing = quality.write_checked(quality.classify_summary_freqs(_summary(spark, tables_dir)),
+                                       storage.fresh_folder(spark, "validated-freqs"))
+    return failing.select(
         "study", "Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols",
         "released_at", "reason")
 
@@ -183,7 +182,10 @@ def drop_sex_chromosomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def thin_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mh.thin_results(summary_scan(spark, tables_dir))
+    """The study's suggestive results and a sample of the rest; thinning reads the
+    scan several times, so it is checkpointed."""
+    storage.checkpoint_root(spark)
+    return mh.thin_results(summary_scan(spark, tables_dir).checkpoint())
 
 
 def chromosome_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,15 @@ def test_thinning_keeps_hits_and_samples_the_rest(spark):
     assert thin_results(df, n=10_000).count() == 543
 
 
+def test_thinning_draws_repeated_rows_one_by_one(spark):
+    df = _results(spark, 1, 0).where("log10p <= 1.3").limit(1)
+    repeated = df.withColumn("times", F.sequence(F.lit(1), F.lit(200))).select(*df.columns, F.explode("times").alias("t")).drop("t")
+    assert thin_results(repeated, n=30).count() == 30
+    assert thin_results(repeated, n=300).count() == 200
+    assert thin_results(repeated, n=0).count() == 0
+    assert thin_results(repeated.limit(0), n=5).count() == 0
+
+
 def test_plot_points_are_placed_and_ordered(spark):
     df = _results(spark, 300, 30)
     points = manhattan_points(df, n=50).collect()

@@ -15,10 +15,7 @@ from tests.helpers import assert_same_rows
 def test_clean_and_quarantine_partition_the_calls(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     calls = spark.read.parquet(f"{folder}/genotype_calls.parquet")
-    out = tempfile.mkdtemp(prefix="run-")
-    quality.write_checked(quality.classify_calls(calls), f"{out}/clean", f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean")
-    bad = spark.read.parquet(f"{out}/quarantine")
+    clean, bad = quality.write_checked(quality.classify_calls(calls), f"{tempfile.mkdtemp(prefix='run-')}/checked")
     assert clean.count() + bad.count() == calls.count()
     assert_same_rows(clean.unionByName(bad.drop("reason")).collect(), calls.collect())
     assert bad.where(F.col("reason").isNull()).count() == 0
@@ -57,3 +54,11 @@ def test_sample_call_rates(spark):
     assert got == {("a", "1", 4, 2, 1, 1, 1, 0.75), ("b", "1", 4, 2, 1, 1, 1, 0.75),
                    ("a", "2", 1, 0, 0, 1, 2, 0.5), ("b", "3", 0, 0, 0, 0, 0, 1.0)}
     assert quality.sample_call_rates(members, calls, missing, alleles.limit(0)).where("call_rate is null").count() == 4
+
+
+def test_all_rows_can_pass_or_fail(spark, tmp_path):
+    for name, key, expected in (("pass", "1_5_A_C", (1, 0)), ("fail", "1_5", (0, 1)), ("empty", None, (0, 0))):
+        calls = spark.createDataFrame([(key, "het")] if key else [], "a_id string, type string")
+        clean, bad = quality.write_checked(quality.classify_calls(calls), str(tmp_path / name))
+        assert (clean.count(), bad.count()) == expected
+        assert clean.columns == ["a_id", "type"] and bad.columns == ["a_id", "type", "reason"]
