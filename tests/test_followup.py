@@ -31,9 +31,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, job, folder):
     tables = os.path.join(data_dir, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     assert_same_rows(job(spark, tables).collect(), duck(tables).sql(STATEMENTS[job]).fetchall())
 
 
