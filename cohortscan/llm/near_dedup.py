@@ -6,11 +6,13 @@ several hash functions a text's sketch is its three runs with the smallest
 hashes, in the order of the text, so sketches agree for texts that are close by
 edits and not merely by vocabulary.
 
-Texts with the same words are one member from the start.  Of the members that
-share a sketch one is drawn as hub, by a hash that differs between sketches,
-and the others are compared with it: the work grows with the number of members,
-not of pairs.  Members are linked if the runs that an alignment within a band
-keeps in order are 0.8 or more of all runs of both.  Linked members form a class.
+Texts with the same words are one member from the start.  Members are linked if
+the runs that an alignment within a band keeps in order are 0.8 or more of all
+runs of both, and linked members form a class.  Any two members that share a
+sketch end in one class or have been compared.  In each round one of them is
+the hub that the others are compared with, the one with most links so far, since
+copies can be close to their original only.  Rounds go on while they settle half
+of what is open; the rest is compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ RUN = 5
 KEPT = 3
 SKETCHES = 10
 SIMILAR = 0.8
+BLOCK_WORDS = 1 << 18
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -115,6 +118,40 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def link_apart(labels: np.ndarray, runs: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between texts of different ``labels`` that join all classes which any two similar texts join."""
+    sizes = np.array([len(r) for r in runs])
+    starts = np.cumsum(sizes) - sizes
+    _, numbers, holders = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    shared = np.add.reduceat(holders[numbers] > 1, starts, dtype=np.int64)
+    waiting = shared >= SIMILAR * sizes  # the others have too many runs of their own
+    labels, links, following = labels.copy(), [], np.flatnonzero(waiting).tolist()
+    marked = np.zeros(len(holders), bool)
+    while following:
+        hub = following.pop()
+        apart = waiting & (labels != labels[hub])
+        if not waiting[hub] or not apart.any():
+            continue
+        waiting[hub] = False
+        own = numbers[starts[hub]:starts[hub] + sizes[hub]]
+        marked[own] = True
+        common = np.add.reduceat(marked[numbers], starts, dtype=np.int64)
+        marked[own] = False
+        for other in np.flatnonzero(apart & (common >= SIMILAR * (sizes + sizes[hub] - common))).tolist():
+            if labels[other] != labels[hub] and alignment(runs[hub], runs[other]) >= SIMILAR:
+                labels[labels == labels[other]] = labels[hub]
+                links.append((hub, other))
+                following.append(other)  # next, as it may be what the rest was copied from
+    return links
+
+
+def _link_block(block: pa.Table) -> pa.Table:
+    members = block["member"].to_numpy()
+    links = link_apart(block["label"].to_numpy(), [_runs_of(t) for t in block["text"].to_pylist()])
+    a, b = members[np.array(links, np.int64).reshape(-1, 2)].T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, label`` with the smallest node of each connected component of ``links(a, b)``."""
     both = links.unionAll(links.select("b", "a")).toDF("node", "other").checkpoint()
@@ -128,6 +165,50 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _links(members: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """``a, b``: links that join all ``members(member, n_words, keys)`` which similar ones with a common sketch join."""
+    spark = members.sparkSession
+    hub = F.max(F.struct("links", F.xxhash64("member", "key").alias("order"), "member", "label"))
+    entries = members.select("member", "n_words", F.explode("keys").alias("key"), F.col("member").alias("label"), F.lit(0).alias("links"))
+    links = members.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
+    number, before = 0, None
+    while True:
+        # Sketches whose members are of several classes; a former hub has met all others and is left out.
+        hubs = entries.groupBy("key").agg(hub.alias("hub"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+        entries.join(hubs.select("key", "hub"), "key").write.parquet(f"{folder}/open-{number}")
+        still = spark.read.parquet(f"{folder}/open-{number}")
+        size = still.count()
+        if not size or before and size > before / 2:
+            break
+        (still.where("label != hub.label").select(F.least("hub.member", "member").alias("a"), F.greatest("hub.member", "member").alias("b"))
+         .distinct().write.parquet(f"{folder}/pairs-{number}"))
+        (spark.read.parquet(f"{folder}/pairs-{number}")
+         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+         .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint").write.parquet(f"{folder}/links/round={number}"))
+        links = spark.read.parquet(f"{folder}/links").select("a", "b")
+        known = components(links).withColumnRenamed("node", "member").join(
+            links.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").agg(F.count("*").cast("int").alias("links")), "member")
+        entries = still.where("member != hub.member").select("member", "n_words", "key").join(known, "member", "left").select(
+            "member", "n_words", "key", F.coalesce("label", "member").alias("label"), F.coalesce("links", F.lit(0)).alias("links"))
+        number, before = number + 1, size
+    if not size:
+        return links
+
+    # Sketches with the same members count once; many members make several blocks, of which any two meet.
+    groups = (still.groupBy("key").agg(F.ceil(F.sum("n_words") / BLOCK_WORDS).cast("int").alias("blocks"), F.count("*").alias("n"),
+                                       F.sum(F.xxhash64("member").cast("decimal(20,0)")).alias("set"))
+              .groupBy("set", "n").agg(F.min(F.struct("key", "blocks")).alias("first")).select("first.*"))
+    own = F.pmod(F.xxhash64("member", F.lit(2)), F.col("blocks")).cast("int")
+    met = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("own")))
+    (still.join(groups, "key").withColumn("own", own).withColumn("other", F.explode(met))
+     .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "member", "label")
+     .join(texts.select(F.col("doc_id").alias("member"), "text"), "member")
+     .groupBy("key", "i", "j").applyInArrow(_link_block, "a bigint, b bigint").write.parquet(f"{folder}/links/round={number}"))
+    return spark.read.parquet(f"{folder}/links").select("a", "b")
+
+
 def near_classes(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id, same_words_as`` for each row of ``documents(doc_id bigint, text)``.
 
@@ -143,18 +224,8 @@ def near_classes(documents: DataFrame) -> DataFrame:
     sketched = spark.read.parquet(f"{folder}/sketches")
 
     members = sketched.groupBy("same", "n_words").agg(F.min("doc_id").alias("member"), F.first("keys").alias("keys"))
-    entries = members.where("member is not null").select("member", F.explode("keys").alias("key"))
-    drawn = F.min(F.struct(F.xxhash64("member", "key").alias("order"), "member"))["member"]
-    hubs = entries.groupBy("key").agg(drawn.alias("hub"), F.count("*").alias("n")).where("n > 1")
-    entries.join(hubs, "key").where("member != hub").select(
-        F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct().write.parquet(f"{folder}/pairs")
-
     unique = texts.where("doc_id is not null and text is not null")
-    links = (spark.read.parquet(f"{folder}/pairs")
-             .join(unique.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .join(unique.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint"))
-    labels = components(links).withColumnRenamed("node", "member")
+    labels = components(_links(members.where("member is not null"), unique, folder)).withColumnRenamed("node", "member")
     classes = members.select("same", "n_words", "member").join(labels, "member", "left")
     return (sketched.select("doc_id", "same", "n_words").join(classes, ["same", "n_words"])
             .select("doc_id", F.coalesce("label", "member").alias("class_id"), F.col("member").alias("same_words_as")))

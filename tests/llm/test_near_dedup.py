@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cohortscan.llm import near_dedup
@@ -46,6 +47,35 @@ def test_families_are_classes(made):
     assert all(got[i] == i for i in lone)
 
 
+@pytest.mark.parametrize("block_words", [near_dedup.BLOCK_WORDS, 9000])
+def test_copies_similar_only_to_their_original(spark, monkeypatch, block_words):
+    """Made-up copies, each with other words changed, so that two copies are less similar than the limit."""
+    monkeypatch.setattr(near_dedup, "BLOCK_WORDS", block_words)
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    rows = [" ".join(base)]
+    for i in range(400):
+        words = list(base)
+        for place in range(4):
+            words[20 + 70 * place + rng.randrange(50)] = f"new{i}x{place}"
+        rows.append(" ".join(words))
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    original, sets = runs(rows[0]), [runs(r) for r in rows[1:]]
+    assert all(len(s & original) >= 0.8 * len(s | original) for s in sets)
+    assert sum(len(a & b) >= 0.8 * len(a | b) for a, b in zip(sets, sets[1:])) < 100
+    got = near_dedup.near_classes(documents).collect()
+    assert sum(r.class_id != 0 for r in got) <= 4  # a copy can share no sketch with any other
+
+
+def test_blocks_join_what_all_pairs_join():
+    """Made-up runs: chains of texts that are similar to their neighbours only."""
+    rng = np.random.default_rng(4)
+    texts = [np.arange(i * 9, i * 9 + 100, dtype=np.uint64) + np.uint64(10_000 * chain) for chain in range(4) for i in range(12)]
+    texts = [texts[i] for i in rng.permutation(len(texts))]
+    links = near_dedup.link_apart(np.arange(len(texts)), texts)
+    assert len(links) == 4 * 11 and all(near_dedup.alignment(texts[a], texts[b]) >= near_dedup.SIMILAR for a, b in links)
+
+
 def test_table_links_survive(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = {r.doc_id: r.class_id for r in near_dedup.near_classes(documents).collect()}
