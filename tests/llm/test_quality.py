@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from cohortscan.llm import quality
 
 
@@ -14,6 +16,26 @@ def test_held_out_ranking(spark, data_dir):
     assert area > 0.95
 
 
+def test_what_follows_the_opening_counts(spark):
+    """Made-up texts whose first 20 KB tell nothing; only what comes later is good or bad."""
+    rng = random.Random(6)
+    words = {kind: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(300)] for kind in (0, 1, None)}
+    say = lambda kind, n: " ".join(rng.choice(words[kind]) for _ in range(n))
+    rows = [(i, say(None, 2500) + " " + say(i % 2, 2500), i % 2) for i in range(240)]
+    known = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    model = quality.fit(known.select("doc_id", "text"), known.where("doc_id < 160").select("doc_id", "quality"))
+    got = quality.score(known.where("doc_id >= 160"), model).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in got) >= 0.95 * len(got)
+
+
+def test_every_part_of_a_text_can_be_drawn():
+    text = bytes(range(256)) * 40
+    found = quality.pieces(text, 1024)
+    assert len(found) == 1024 + 7 and found == quality.pieces(text, 1024) and quality.pieces(text, 1 << 20) == text
+    assert all(part in text for part in (found[i * 129:i * 129 + 128] for i in range(8)))
+    assert len(quality.pieces(text, 5)) == 5
+
+
 def test_odd_texts_and_labels(spark):
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (4, "word " * 100000)]
     texts = spark.createDataFrame(rows, "doc_id int, text string")
