@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import (decontamination, exact_dedup, language_id, language_model, near_dedup, piece_sampling,
-                            quality, repeated_spans, token_store)
+from cohortscan.llm import (collocations, decontamination, exact_dedup, identifiers, language_id, language_model, near_dedup,
+                            piece_sampling, quality, repeated_spans, token_store, whitening)
 from cohortscan.sources import storage
 
 
@@ -77,3 +77,27 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a checksum of what stays."""
     return repeated_spans.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data.  The counts and the checksum are of what stands there undisguised."""
+    found = identifiers.find_identifiers(_table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, identifiers.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the four axes along which embeddings differ most, scaled to unit variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def strongest_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that occur far more often than their parts suggest."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
