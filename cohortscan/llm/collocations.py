@@ -5,10 +5,11 @@ end.  Only these longest windows are counted; Spark's ROLLUP over their five
 word columns then sums windows with the same first four, three, two words and
 one word, which gives the count of every shorter phrase without another pass.
 
-A first pass keeps windows short: word pairs are counted by hash in a table of
-fixed size, and a window also ends between two words whose pair cannot reach the
-least count, since no phrase across that gap can.  Pairs that share a place in
-the table can only make windows longer than needed, never wrong.
+A first pass keeps windows short: runs of up to three words are counted by hash
+in a table of fixed size, and a window also ends before a word with which its
+last words cannot reach the least count, since no phrase over that place can.
+Runs that share a place in the table can only make windows longer than needed,
+never wrong.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from cohortscan.operators.counting import join_small
 from cohortscan.sources import storage
 
 LONGEST = 5
-#: Places of the pair table, as a power of two: 32 MB as one bit each.
-PAIR_BITS = 28
-RANGE_BITS = 18
-CHUNK_WORDS = 1 << 20
+#: The table counts runs of up to so many words.
+COUNTED = 3
+#: Places of the table, as a power of two (one bit each in the end: 32 MB), and of the ranges it is counted in.
+TABLE_BITS, RANGE_BITS = 28, 16
+CHUNK_BYTES = 1 << 21
 COLUMNS = [f"w{i + 1}" for i in range(LONGEST)]
 
 _breaks = np.zeros(256, bool)
@@ -65,11 +67,14 @@ class Words:
         self.starts, self.ends = joined(starts, np.int64), joined(ends, np.int64)
         self.hashes, self.linked = joined(hashes, np.uint64), joined(linked, bool)
 
-    def pairs(self, seed: int) -> np.ndarray:
-        """The place in the pair table of each word and its successor (of no use where they are not linked)."""
-        if not len(self.hashes):
-            return np.zeros(0, np.int64)
-        return (bytehash.mix(self.hashes * _FACTOR + np.roll(self.hashes, -1) + np.uint64(seed)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    def runs(self, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(first word, place in the table)`` of all runs of one word, two words and so on."""
+        at, hashes = np.arange(len(self.hashes)), self.hashes * _FACTOR + np.uint64(seed)
+        for size in range(1, COUNTED + 1):
+            yield at, (bytehash.mix(hashes) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+            going = self.linked[at + size - 1]
+            at = at[going]
+            hashes = bytehash.mix(hashes[going]) * _FACTOR + self.hashes[at + size]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -79,7 +84,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
         for number, lang in enumerate(langs.dictionary.to_pylist()):
             texts = batch["text"].filter(pa.compute.equal(langs.indices, number))
             data, offsets = bytehash.text_bytes(texts)
-            for first, last in bytehash.blocks(offsets, 8 * CHUNK_WORDS):
+            for first, last in bytehash.blocks(offsets, CHUNK_BYTES):
                 yield lang, Words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
 
 
@@ -87,38 +92,64 @@ def _seed(lang: str) -> int:
     return zlib.crc32(lang.encode())
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words in _chunks(batches):
-        places, counts = np.unique(words.pairs(_seed(lang))[words.linked], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], names=["place", "n"])
-
-
-def _packed(places: pa.Table) -> pa.Table:
-    """One bit for each place of a range, compressed."""
-    bits = np.zeros(1 << RANGE_BITS, bool)
-    bits[places["place"].to_numpy() & ((1 << RANGE_BITS) - 1)] = True
-    return pa.table({"range": places["range"][:1], "bits": pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)], pa.binary())})
+def _count_runs(least: int):
+    """Places met in a chunk, by range, with their counts up to ``least``: two numbers of 16 bits for each."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _chunks(batches):
+            places, counts = np.unique(np.concatenate([place for _, place in words.runs(_seed(lang))]), return_counts=True)
+            ranges, first = np.unique(places >> RANGE_BITS, return_index=True)
+            pairs = np.column_stack([places & ((1 << RANGE_BITS) - 1), np.minimum(counts, least)]).astype("<u2")
+            ends = pa.py_buffer(np.append(first, len(places)).astype(np.int32) * 4)
+            yield pa.RecordBatch.from_arrays([pa.array(ranges), pa.Array.from_buffers(pa.binary(), len(ranges), [None, ends, pa.py_buffer(pairs)])], names=["range", "met"])
+    return count
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each place of the pair table that was met ``least`` times or more."""
-    ranges = (texts.mapInArrow(_count_pairs, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-              .select(F.shiftright("place", RANGE_BITS).alias("range"), "place").groupBy("range").applyInArrow(_packed, "range bigint, bits binary").collect())
-    out = np.zeros(1 << (PAIR_BITS - 3), np.uint8)
+def _add_ranges(least: int):
+    """For each range, one bit a place: met ``least`` times or more.  Takes the rows of a range one after another."""
+    def packed(number: int, totals: np.ndarray) -> pa.RecordBatch:
+        bits = zlib.compress(np.packbits(totals >= least).tobytes(), 1)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([bits], pa.binary())], names=["range", "bits"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, totals = None, np.zeros(1 << RANGE_BITS, np.int64)
+        for batch in batches:
+            for number, met in zip(batch["range"].to_pylist(), batch["met"]):
+                if number != current:
+                    if current is not None:
+                        yield packed(current, totals)
+                    current, totals = number, np.zeros(1 << RANGE_BITS, np.int64)
+                pairs = np.frombuffer(met.as_buffer(), "<u2").reshape(-1, 2)
+                totals[pairs[:, 0]] += pairs[:, 1]
+        if current is not None:
+            yield packed(current, totals)
+    return add
+
+
+def _frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
+    """One bit for each place of the table that was met ``least`` times or more."""
+    least = min(least, (1 << 16) - 1)
+    ranges = (texts.mapInArrow(_count_runs(least), "range bigint, met binary").repartition("range").sortWithinPartitions("range")
+              .mapInArrow(_add_ranges(least), "range bigint, bits binary").collect())
+    out, size = np.zeros(1 << (TABLE_BITS - 3), np.uint8), 1 << (RANGE_BITS - 3)
     for r in ranges:
-        size = 1 << (RANGE_BITS - 3)
         out[r["range"] * size:(r["range"] + 1) * size] = np.frombuffer(zlib.decompress(r["bits"]), np.uint8)
     return out
 
 
-def windows(words: Words, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(first word, length, occurrences)`` of each different window; ``linked`` says where windows may go on."""
+def windows(words: Words, seed: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(first word, length, occurrences)`` of each different window; a word too rare for any phrase has length 0."""
     n = len(words.hashes)
-    lengths, hashes, going = np.ones(n, np.int64), words.hashes.copy(), np.ones(n, bool)
-    for step in range(1, min(LONGEST, n)):
-        going = going[:n - step] & linked[step - 1:n - 1]
-        at = np.flatnonzero(going)
-        hashes[at] = bytehash.mix(hashes[at] * _FACTOR + words.hashes[at + step])
+    may_end = np.zeros((COUNTED, n + LONGEST), bool)  # by size less one and last word: the run is frequent
+    for size, (at, place) in enumerate(words.runs(seed)):
+        may_end[size, at + size] = frequent[place >> 3] >> (7 - (place & 7)) & 1
+    at = np.flatnonzero(may_end[0, :n])
+    lengths, hashes = np.zeros(n, np.int64), np.zeros(n, np.uint64)
+    hashes[at] = words.hashes[at]
+    lengths[at] = 1
+    for size in range(1, LONGEST):
+        going = np.logical_and.reduce([may_end[other, at + size] for other in range(1, min(size + 1, COUNTED))])
+        at = at[going]
+        hashes[at] = bytehash.mix(hashes[at] * _FACTOR + words.hashes[at + size])
         lengths[at] += 1
     _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
     return first, lengths[first], counts
@@ -126,23 +157,18 @@ def windows(words: Words, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def _windows_of(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
         for lang, words in _chunks(batches):
-            place = words.pairs(_seed(lang))
-            linked = words.linked & (frequent[place >> 3] >> (7 - (place & 7)) & 1).astype(bool)
-            first, lengths, counts = windows(words, linked)
-            members = first[:, None] + np.arange(LONGEST)
+            first, lengths, counts = windows(words, _seed(lang), shared.value)
             valid = np.arange(LONGEST) < lengths[:, None]
-            _, example, number = np.unique(words.hashes[members[valid]], return_index=True, return_inverse=True)
-            at = members[valid][example]
+            members = (first[:, None] + np.arange(LONGEST))[valid]
+            _, example, number = np.unique(words.hashes[members], return_index=True, return_inverse=True)
+            at = members[example]
             text = words.data.tobytes()
             different = pa.array([text[s:e].decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())], pa.string())
-            numbers = np.zeros(members.shape, np.int64)
+            numbers = np.zeros(valid.shape, np.int64)
             numbers[valid] = number
             columns = [different.take(pa.array(numbers[:, i], mask=~valid[:, i])) for i in range(LONGEST)]
-            for at in range(0, len(first), 1 << 16):
-                yield pa.RecordBatch.from_arrays([c.slice(at, 1 << 16) for c in (pa.array([lang] * len(first), pa.string()), *columns, pa.array(counts))],
-                                                 names=["lang", *COLUMNS, "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), *columns, pa.array(counts)], names=["lang", *COLUMNS, "n"])
     return count
 
 
@@ -152,10 +178,10 @@ def count_phrases(documents: DataFrame, least: int = 100) -> DataFrame:
     ``phrase`` is space-joined.  Null texts are empty, a null language is ``und``.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
+    shared = documents.sparkSession.sparkContext.broadcast(_frequent_runs(texts, least))
     longest = texts.mapInArrow(_windows_of(shared), f"lang string, {', '.join(f'{c} string' for c in COLUMNS)}, n bigint")
     words_left = F.grouping_id("lang", *COLUMNS)
-    counts = longest.rollup("lang", *COLUMNS).agg(F.sum("n").alias("n"), words_left.alias("summed"))
+    counts = longest.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n")).rollup("lang", *COLUMNS).agg(F.sum("n").alias("n"), words_left.alias("summed"))
     size = F.lit(LONGEST) - F.bit_count("summed")
     padded = F.get(F.array(*COLUMNS), F.col("size") - 1).isNull()
     return (counts.where("lang is not null").withColumn("size", size)
