@@ -6,6 +6,8 @@ Calls are joined to a membership table of measured size (see
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,25 @@ def consenting_cohorts(cohort_members: DataFrame, participants: DataFrame, case:
     return measure(disjoint.join(consenting, "sample_id", "left_semi"))
 
 
+@dataclass(frozen=True)
+class Carriers:
+    """Participants who have not withdrawn, their number, and what they carry."""
+    people: DataFrame         # eid, sample_id
+    n: int
+    carried: DataFrame        # eid, a_id, dosage
+
+
+def carried_alleles(calls: DataFrame, participants: DataFrame) -> Carriers:
+    """ALT alleles per person and variant: 2 if any call says ``hom``, else 1; those without a row carry none."""
+    storage.checkpoint_root(calls.sparkSession)
+    people = (participants.where(~F.col("withdrawn")).select("eid", participant_id_text(F.col("eid")).alias("sample_id"))
+              .distinct().checkpoint())
+    n = people.count()
+    carried = (join_small(allele_dosage(calls), people, "sample_id", "inner", n)
+               .groupBy("eid", "a_id").agg(F.max("dosage").alias("dosage")))
+    return Carriers(people, n, carried)
+
+
 def called_people(calls: DataFrame, missing_calls: DataFrame, cohorts: Cohorts) -> DataFrame:
     """Per variant: ALT alleles and missing people of each cohort, and controls with one allele.
 
