@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.operators import followup, people
+from cohortscan.operators import batches, followup, loci, people
 from cohortscan.operators.association import RESULT_COLUMNS, associate
 from cohortscan.operators.cohorts import require_same_database
 from cohortscan.operators.counting import case_control_cohorts
@@ -108,6 +108,23 @@ def polygenic_scores(spark: SparkSession, tables_dir: str, study: str = STUDY) -
     return people.polygenic_scores(_calls(spark, tables_dir), effects, read_table(spark, tables_dir, "participants"))
 
 
+def credible_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each locus of every study, the fewest variants that hold the causal one with 95 % probability."""
+    results = summary_scan_all_studies(spark, tables_dir)
+    return loci.credible_sets(results, followup.association_loci(results))
+
+
+def locus_catalogue_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue variants inside or near each study's loci, tested or not, as candidates for follow-up."""
+    results = summary_scan_all_studies(spark, tables_dir)
+    return loci.catalogue_variants(followup.association_loci(results), read_table(spark, tables_dir, "alleles"), results)
+
+
+def batch_study_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calling batch's frequencies beside what studies had published when the batch was loaded."""
+    return batches.batch_study_frequencies(read_table(spark, tables_dir, "genotype_calls"), read_table(spark, tables_dir, "summary_freqs"))
+
+
 # -- plain-SQL statements (DuckDB dialect) over the tables as views --------------------
 
 _FREQ = ["Variant", "FreqCases", "Ncases", "FreqControls", "Ncontrols"]
@@ -221,3 +238,41 @@ fits AS (
 tested AS (SELECT *, (Beta / SE) * (Beta / SE) AS stat FROM fits)
 SELECT CHR, start, variants, a AS CarrierCases, n1 AS Ncases, c AS CarrierControls, n0 AS Ncontrols, Beta, SE,
        {sql_model.log10_tail('stat')} AS log10p FROM tested"""
+
+CREDIBLE_SETS_SQL = f"""WITH loci AS ({LOCI_SQL}),
+candidates AS (
+  SELECT *, split_part(Variant, '_', 1) AS CHR, CAST(split_part(Variant, '_', 2) AS BIGINT) AS BP FROM ({CURRENT_SCAN_SQL})
+  WHERE Beta IS NOT NULL AND regexp_full_match(Variant, '[^_]*_[0-9]+_[^_]*_[^_]*')),
+near AS (
+  SELECT l.study, l.CHR, l.start, c.Variant, c.Beta, c.SE,
+         0.5 * ln(c.SE * c.SE / (c.SE * c.SE + 0.04)) + (c.Beta / c.SE) * (c.Beta / c.SE) * 0.04 / (2 * (c.SE * c.SE + 0.04)) AS factor
+  FROM loci l JOIN candidates c ON c.study = l.study AND c.CHR = l.CHR AND c.BP BETWEEN l.start - 500000 AND l."end" + 500000),
+weighted AS (SELECT *, exp(factor - max(factor) OVER (PARTITION BY study, CHR, start)) AS weight FROM near),
+shares AS (SELECT *, weight / sum(weight) OVER (PARTITION BY study, CHR, start) AS posterior FROM weighted),
+ranked AS (
+  SELECT *, row_number() OVER o AS rank, coalesce(sum(posterior) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM shares WINDOW o AS (PARTITION BY study, CHR, start ORDER BY posterior DESC, Variant))
+SELECT study, CHR, start, Variant, rank, Beta, SE, posterior FROM ranked WHERE before < 0.95"""
+
+LOCUS_CATALOGUE_SQL = f"""WITH loci AS ({LOCI_SQL}),
+entries AS (
+  SELECT *, split_part(a_id, '_', 1) AS CHR, CAST(split_part(a_id, '_', 2) AS BIGINT) AS BP,
+         BP + greatest(length(split_part(a_id, '_', 3)), 1) - 1 AS last
+  FROM alleles WHERE regexp_full_match(a_id, '([1-9]|1[0-9]|2[0-2]|X|Y|MT)_[0-9]+_[^_]*_[^_]*')),
+pairs AS (
+  SELECT l.study, l.CHR, l.start, l."end", e.a_id, e.rsid, e.allele_type, greatest(0, l.start - e.last, e.BP - l."end") AS distance
+  FROM loci l JOIN entries e ON e.CHR = l.CHR),
+tested AS (SELECT study, Variant FROM ({CURRENT_SCAN_SQL}) WHERE Beta IS NOT NULL)
+SELECT *, (study, a_id) IN (SELECT (study, Variant) FROM tested) AS tested FROM pairs WHERE distance <= 500000"""
+
+BATCH_STUDY_FREQUENCIES_SQL = """WITH batches AS (
+  SELECT batch, min(loaded_at) AS loaded, count(DISTINCT sample_id) AS people FROM genotype_calls GROUP BY batch),
+carried AS (
+  SELECT batch, a_id, sample_id, max(CASE WHEN type = 'hom' THEN 2 ELSE 1 END) AS dosage
+  FROM genotype_calls WHERE a_id IS NOT NULL GROUP BY batch, a_id, sample_id),
+alleles_of AS (SELECT batch, a_id, sum(dosage) AS alleles FROM carried GROUP BY batch, a_id),
+known AS (
+  SELECT a.batch, a.a_id, s.study, b.loaded, b.people, a.alleles, s.FreqControls, s.released_at,
+         row_number() OVER (PARTITION BY a.batch, a.a_id, s.study ORDER BY s.released_at DESC, s.FreqControls DESC NULLS LAST) AS place
+  FROM alleles_of a JOIN batches b USING (batch) JOIN summary_freqs s ON s.Variant = a.a_id AND s.released_at <= b.loaded)
+SELECT batch, a_id AS Variant, study, loaded, people, alleles / (2.0 * people) AS BatchFreq, FreqControls, released_at FROM known WHERE place = 1"""

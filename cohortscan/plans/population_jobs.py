@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscan.operators import ancestry, covariates, people, relatedness
+from cohortscan.operators import ancestry, covariates, people, permutation, pruning, rare_variants, relatedness
 from cohortscan.operators.cohorts import require_same_database
-from cohortscan.operators.counting import measure
+from cohortscan.operators.counting import Cohorts, measure
 from cohortscan.plans.call_jobs import CASE, CONTROL
 from cohortscan.sources.tables import read_genotypes, read_table, table_path
 
@@ -15,6 +15,10 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_genotypes(spark, table_path(tables_dir, "genotype_calls"))
 
 
+def _consenting(spark: SparkSession, tables_dir: str) -> Cohorts:
+    return people.consenting_cohorts(read_table(spark, tables_dir, "cohort_members"), read_table(spark, tables_dir, "participants"), CASE, CONTROL)
+
+
 def related_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate samples and close relatives among the participants, whom a scan takes for unrelated."""
     return relatedness.related_people(_calls(spark, tables_dir), read_table(spark, tables_dir, "participants"))
@@ -29,6 +33,32 @@ def covariate_adjusted_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scan adjusted for sex and birth year, so that neither can pass for a genetic effect."""
     require_same_database(read_table(spark, tables_dir, "cohorts"), CASE, CONTROL)
     participants = read_table(spark, tables_dir, "participants")
-    cohorts = people.consenting_cohorts(read_table(spark, tables_dir, "cohort_members"), participants, CASE, CONTROL)
-    known = measure(covariates.with_covariates(cohorts.members, participants))
+    known = measure(covariates.with_covariates(_consenting(spark, tables_dir).members, participants))
     return covariates.adjusted_scan(_calls(spark, tables_dir), read_table(spark, tables_dir, "missing_calls"), known)
+
+
+def prune_correlated_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearly independent variants, for scores, ancestry axes and counts of independent tests."""
+    return pruning.prune_correlated_variants(_calls(spark, tables_dir), read_table(spark, tables_dir, "participants"))
+
+
+def scan_permutation_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the best result of the quality-checked scan must exceed to be no accident."""
+    require_same_database(read_table(spark, tables_dir, "cohorts"), CASE, CONTROL)
+    calls, missing = _calls(spark, tables_dir), read_table(spark, tables_dir, "missing_calls")
+    cohorts = _consenting(spark, tables_dir)
+    freqs = people.checked_frequencies(people.called_people(calls, missing, cohorts), cohorts)
+    return permutation.permutation_threshold(calls, missing, cohorts, freqs)
+
+
+def rare_variant_variance_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of the genome whose rare variants raise the risk in some people and lower it in others."""
+    require_same_database(read_table(spark, tables_dir, "cohorts"), CASE, CONTROL)
+    return rare_variants.variance_test(_calls(spark, tables_dir), _consenting(spark, tables_dir))
+
+
+def exact_hardy_weinberg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact test of every variant's genotypes in controls, for variants too rare for the usual approximation."""
+    cohorts = _consenting(spark, tables_dir)
+    counts = people.called_people(_calls(spark, tables_dir), read_table(spark, tables_dir, "missing_calls"), cohorts)
+    return rare_variants.exact_hardy_weinberg(counts, cohorts)

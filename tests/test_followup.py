@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from cohortscan.operators import followup, people
+from cohortscan.operators import batches, followup, loci, people
 from cohortscan.operators.counting import measure
 from cohortscan.plans import followup_jobs as jobs
 from cohortscan.plans.scan_jobs import CASE_CONTROL_SCAN_SQL
@@ -27,6 +27,9 @@ STATEMENTS = {
     jobs.association_loci: jobs.LOCI_SQL,
     jobs.genomic_inflation: jobs.INFLATION_SQL,
     jobs.polygenic_scores: jobs.SCORES_SQL,
+    jobs.credible_sets: jobs.CREDIBLE_SETS_SQL,
+    jobs.locus_catalogue_variants: jobs.LOCUS_CATALOGUE_SQL,
+    jobs.batch_study_frequencies: jobs.BATCH_STUDY_FREQUENCIES_SQL,
 }
 
 
@@ -86,3 +89,34 @@ def test_result_parts_keep_every_row_and_refuse_an_old_folder(spark):
     assert sorted(map(tuple, result_files.read_results(spark, folder, header=False).collect())) == rows
     with pytest.raises(Exception, match="(?i)exists"):
         result_files.write_result_parts(spark.createDataFrame(rows, names), folder)
+
+
+def test_credible_set_of_two_candidates(spark):
+    results = spark.createDataFrame([("s", "1_5_A_C", 0.6, 0.1), ("s", "1_500005_A_C", 0.5, 0.1), ("s", "1_500006_A_C", 9.0, 0.1), ("t", "1_5_A_C", 0.6, 0.1),
+                                     ("s", "1_5_A_G", None, None)], "study string, Variant string, Beta double, SE double")
+    one = spark.createDataFrame([("s", "1", 5, 5)], "study string, CHR string, start bigint, end bigint")
+    whole = loci.credible_sets(results, one, coverage=1.0).collect()
+    assert [(r.Variant, r["rank"], round(r.posterior, 5)) for r in whole] == [("1_5_A_C", 1, 0.98787), ("1_500005_A_C", 2, 0.01213)]
+    assert [r.Variant for r in loci.credible_sets(results, one).collect()] == ["1_5_A_C"]
+    strong = loci.credible_sets(results.withColumn("Beta", results["Beta"] * 1000), one).collect()
+    assert [(r.Variant, r.posterior) for r in strong] == [("1_5_A_C", 1.0)]
+
+
+def test_catalogue_pairs_once_whatever_they_cover(spark):
+    """Loci and deletions that reach over several bins, and distances just within and beyond reach."""
+    places = spark.createDataFrame([("s", "1", 900_000, 3_200_000), ("s", "1", 9_000_000, 9_000_000), ("s", "2", 5, 5)], "study string, CHR string, start bigint, end bigint")
+    names = ["1_950000_" + "A" * 2_100_000 + "_A", "1_3700000_A_C", "1_3700001_A_C", "1_399999_AA_C", "1_399999_A_C", "1_8499999__C", "1_8500000__C", "2_1_A", "2_1_A_C"]
+    alleles = spark.createDataFrame([(a, None, "snv") for a in names], "a_id string, rsid string, allele_type string")
+    results = spark.createDataFrame([("s", names[1], 0.1), ("s", names[6], None), ("t", names[6], 0.1)], "study string, Variant string, Beta double")
+    got = sorted((names.index(r.a_id), r.start, r.distance, r.tested) for r in loci.catalogue_variants(places, alleles, results).collect())
+    assert got == [(0, 900_000, 0, False), (1, 900_000, 500_000, True), (3, 900_000, 500_000, False), (6, 9_000_000, 500_000, False), (8, 5, 4, False)]
+
+
+def test_releases_as_of_the_load_time(spark):
+    calls = spark.sql("""select * from values ('v', '1', 'het', 'b', timestamp'2020-01-05'), ('v', '1', 'hom', 'b', timestamp'2020-01-03'), (null, '2', 'het', 'b', timestamp'2020-01-09'),
+                         ('v', '1', 'het', 'early', timestamp'2019-01-01') as t(a_id, sample_id, type, batch, loaded_at)""")
+    freqs = spark.sql("""select * from values ('s', 'v', 0.1D, timestamp'2020-01-01'), ('s', 'v', double('nan'), timestamp'2020-01-03'), ('s', 'v', 0.9D, timestamp'2020-01-04'),
+                         ('t', 'v', null, timestamp'2020-01-02'), ('t', 'w', 0.2D, timestamp'2020-01-02') as t(study, Variant, FreqControls, released_at)""")
+    got = {r.study: r for r in batches.batch_study_frequencies(calls, freqs).collect()}
+    assert set(got) == {"s", "t"} and got["s"].released_at.day == 3 and got["s"].FreqControls != got["s"].FreqControls
+    assert (got["t"].FreqControls, got["t"].people, got["t"].BatchFreq, got["t"].batch) == (None, 2, 0.5, "b")
