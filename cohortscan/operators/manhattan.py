@@ -1,11 +1,10 @@
 """Result preparation for a Manhattan chart: parse keys, filter, thin, place, order.
 
 Thinning keeps every suggestive result and a fixed-size uniform sample of the
-rest; the sample is the ``n`` rows with the smallest seeded 64-bit hash of the
-row, so a run is repeatable for a fixed seed, independent of partitioning, and
-survives task retries.  Rows are counted per range of hashes first, so only the
-sample and the rest of its last range are put in order.  Chromosome offsets come from a per-chromosome aggregate of at most 22
-rows, which is broadcast back.
+rest, chosen by a seeded 64-bit hash of the row: a run is repeatable for a fixed
+seed, independent of partitioning, and survives task retries.  Only hashes are
+put in order, and the chosen ones are then looked up.  Chromosome offsets come
+from a per-chromosome aggregate of at most 22 rows, which is broadcast back.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from cohortscan.functions.keys import AUTOSOMES, SEX_CHROMOSOMES, parse_variant
 SUGGESTIVE_LOG10P = 1.3
 THIN_SIZE = 10_000
 THIN_SEED = 5131989
-_HASH_RANGES = 1 << 16
+#: Samples up to this size are sent to every task, at 12 bytes a row.
+_MAX_BROADCAST_SAMPLE = 1_000_000
 
 
 def drop_untested(results: DataFrame) -> DataFrame:
@@ -52,18 +52,15 @@ def thin_results(results: DataFrame, n: int = THIN_SIZE, threshold: float = SUGG
     repeated ones are drawn one by one.  Reads ``results`` three times.
     """
     tested = drop_untested(results)
-    cols = tested.columns
     hits = tested.where(F.col("log10p") > threshold)
-    rest = tested.where(F.col("log10p") <= threshold)
-    drawn = (rest.groupBy(*cols).agg(F.count("*").alias("_times"))
-             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_time"))
-             .withColumn("_draw", F.xxhash64(F.lit(seed), "_time", *cols))
-             .withColumn("_range", F.pmod("_draw", F.lit(_HASH_RANGES))))
-    so_far = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    last = drawn.groupBy("_range").count().withColumn("_before", so_far).where(F.col("_before") < n).agg(F.max("_range")).first()[0]
-    order = ("_range", "_draw", *cols)
-    sample = drawn.where(F.col("_range") <= F.lit(last)).orderBy(*order).limit(n).select(*cols)
-    return hits.unionByName(sample)
+    rest = tested.where(F.col("log10p") <= threshold).withColumn("_row", F.xxhash64(F.lit(seed), *tested.columns))
+    copies = rest.groupBy("_row").agg(F.count("*").alias("_copies"))
+    drawn = (copies.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+             .orderBy(F.xxhash64("_row", "_copy"), "_row", "_copy").limit(n)
+             .groupBy("_row").agg(F.count("*").alias("_wanted")))
+    found = rest.join(F.broadcast(drawn) if n <= _MAX_BROADCAST_SAMPLE else drawn, "_row")
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))  # of equal rows any will do
+    return hits.unionByName(found.withColumn("_place", place).where(F.col("_place") <= F.col("_wanted")).select(*tested.columns))
 
 
 def chromosome_offsets(points: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ Writing goes through Spark's CSV writer with a single output partition made by
 write runs as one task.  The lone part file is then renamed to the requested
 file name and the writer's working folder (made by this call) removed.
 Reading uses a declared schema, never inference, and turns ``NaN``, empty
-and null fields into nulls.
+and null fields into nulls.  Keys may hold any text, line breaks included: a
+quick pass over the lines tells whether any quoted field runs on in the next
+line, and only then files are read whole instead of in parallel pieces.
 """
 
 from __future__ import annotations
@@ -80,9 +82,16 @@ def write_result_parts(results: DataFrame, folder: str) -> str:
     return folder
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends within a quoted field (an odd number of quotes, escaped ones aside)."""
+    quotes = F.length(F.regexp_replace("value", r'\\.|[^"]', ""))
+    return bool(spark.read.text(path).where(quotes % 2 == 1).head(1))
+
+
 def read_results(spark: SparkSession, path: str, schema: T.StructType = RESULT_SCHEMA, header: bool = True) -> DataFrame:
     """Load a result CSV, or with ``header=False`` a folder of parts; ``NaN``/empty/null become null."""
-    df = (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
+    whole = {"multiLine": True, "lineSep": "\n"} if _has_open_quotes(spark, path) else {}  # or a key's own line break may count as the separator
+    df = (spark.read.schema(schema).options(**whole).option("header", header).option("mode", "FAILFAST")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("nanValue", "NaN").csv(path))
     out = []

@@ -6,10 +6,11 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortscan.operators.manhattan import chromosome_offsets, autosome_points, manhattan_points, thin_results
-from cohortscan.sources.results import RESULT_SCHEMA, read_results, write_results
+from cohortscan.sources.results import RESULT_SCHEMA, read_results, write_result_parts, write_results
 
 SCHEMA = ("Variant string, FreqCases double, Ncases bigint, FreqControls double, Ncontrols bigint, "
           "Beta double, SE double, log10p double")
@@ -31,6 +32,19 @@ def test_csv_round_trip_one_file_one_header(spark):
     assert back["1_10_A_G"]["log10p"] == 2.5 and back["a,b"]["Ncases"] == 3
 
 
+ODD_KEYS = ["1_5_A\nC_G", "1_5_A\r\nC_G", "\r", "\n", 'a "b"\n"', "a\\", "a\\\n", 'x\\"\r"', " x ", "1_6_A_C", '"', ",\n,", "NaN"]
+
+
+@pytest.mark.parametrize("parts", [False, True])
+@pytest.mark.parametrize("keys", [ODD_KEYS, *([k] for k in ODD_KEYS)], ids=lambda keys: repr(keys)[:20])
+def test_any_key_comes_back(spark, keys, parts):
+    """Keys with line breaks, quotes, backslashes and outer spaces, alone and together."""
+    rows = [(key, 0.1, 10 + i, 0.2, 20, 0.5, 0.1, 2.5) for i, key in enumerate(keys)]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "results")
+    (write_result_parts if parts else write_results)(spark.createDataFrame(rows, SCHEMA), path)
+    assert sorted(map(tuple, read_results(spark, path, header=not parts).collect())) == sorted(rows)
+
+
 def _results(spark, n_low, n_high):
     rows = [(f"{1 + k % 22}_{1000 + k}_A_G", 0.1, 10, 0.1, 10, 0.0, 1.0, 0.5) for k in range(n_low)]
     rows += [(f"{1 + k % 22}_{50_000 + k}_C_T", 0.1, 10, 0.1, 10, 1.0, 0.1, 5.0) for k in range(n_high)]
