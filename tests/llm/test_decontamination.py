@@ -42,10 +42,10 @@ def tables(spark):
     return documents, spark.createDataFrame(ITEMS, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("block_bytes", [32 << 20, 300])
-def test_hits_match_a_search_of_every_window(tables, block_bytes):
+@pytest.mark.parametrize("table_bits", [27, 18])
+def test_hits_match_a_search_of_every_window(tables, table_bits):
     documents, benchmark = tables
-    got = {r.doc_id: r for r in benchmark_hits(documents, benchmark, block_bytes).collect()}
+    got = {r.doc_id: r for r in benchmark_hits(documents, benchmark, table_bits).collect()}
     for i, text in enumerate(TEXTS):
         n, hit, items = brute(text, ITEMS)
         assert (got[i].n_words, sum(s.last - s.first for s in got[i].spans), got[i].items) == (n, hit, items), text
@@ -81,3 +81,15 @@ def test_empty_benchmark(tables):
     documents, benchmark = tables
     assert contamination(documents, benchmark.limit(0)).where("contaminated or n_hit > 0").count() == 0
     assert contamination(documents.limit(0), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("more_items", [0, 3000])
+def test_repeated_and_missing_ids_keep_their_rows(spark, more_items):
+    """The same rows beside a small benchmark and beside one whose hashes fill most of the bit table."""
+    rows = [(7, LONG), (7, LONG), (7, "nothing here"), (None, LONG + " more"), (None, None), (8, "")]
+    other = [(1000 + i, " ".join(f"o{i}-{j}x" for j in range(60))) for i in range(more_items)]
+    got = contamination(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3),
+                        spark.createDataFrame(ITEMS + other, "item_id bigint, text string"), table_bits=18).collect()
+    key = lambda r: (r[0] or 0, *r[1:])
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, r.items, r.contaminated) for r in got), key=key) == sorted(
+        [(i, *brute(t, ITEMS), brute(t, ITEMS)[1] > 0) for i, t in rows], key=key)
