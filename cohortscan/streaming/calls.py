@@ -10,7 +10,10 @@ repeated rows in the table still count each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,13 +74,39 @@ def compact_cohort_counts(spark: SparkSession, state_dir: str) -> int | None:
     return compact(spark, state_dir, COHORT_COUNT_SCHEMA, _sum_cohort_counts)
 
 
+def by_load_time(rows: int) -> Callable[[DataFrame], Iterator[DataFrame]]:
+    """Cuts a micro-batch of calls into stretches of ``loaded_at`` with about ``rows`` rows each, in that order.
+
+    The batch has a column ``file_path``.  Its files are read again for each stretch;
+    as they are stored in load order, a stretch reads little more than its own rows.
+    """
+    def split(batch: DataFrame) -> Iterator[DataFrame]:
+        files = sorted(unquote(r["file_path"]) for r in batch.select("file_path").distinct().collect())
+        if not files:
+            return
+        calls = batch.sparkSession.read.schema(batch.select("a_id", "sample_id", "type", "loaded_at").schema).parquet(*files)
+        minute = F.date_trunc("minute", "loaded_at").alias("minute")
+        so_far = F.sum("count").over(Window.orderBy("minute"))  # a row per minute
+        stretches = (calls.groupBy(minute).count().select("minute", F.floor((so_far - 1) / rows).alias("portion"))
+                     .groupBy("portion").agg(F.unix_micros(F.min("minute")).alias("start")).orderBy("portion").collect())
+        starts = [F.timestamp_micros(F.lit(r["start"])) for r in stretches]
+        for number, start in enumerate(starts):
+            own = calls if number == 0 else calls.where(F.col("loaded_at") >= start)  # the first one has those without a time
+            if number + 1 < len(starts):
+                end = F.col("loaded_at") < starts[number + 1]
+                own = own.where(end if number else end | F.col("loaded_at").isNull())
+            yield own
+    return split
+
+
 def stream_case_control_counts(calls_stream: DataFrame, cohorts: Cohorts, state_dir: str,
-                               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> None:
-    """Consume the calls that have arrived into per-batch case/control allele partials."""
+                               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                               split: Callable[[DataFrame], Iterator[DataFrame]] | None = None) -> None:
+    """Consume the calls that have arrived into per-batch case/control allele partials, or one for each portion of ``split``."""
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return case_control_allele_counts(batch.select("a_id", "sample_id", "type"),
                                           cohorts, max_broadcast_rows)
-    run_partial_aggregation(calls_stream, reduce_batch, state_dir)
+    run_partial_aggregation(calls_stream, reduce_batch, state_dir, split=split)
 
 
 def _sum_case_control(partials: DataFrame) -> DataFrame:

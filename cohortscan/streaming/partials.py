@@ -18,7 +18,7 @@ needed because a row is counted however late it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,18 +36,32 @@ def checkpoint_path(state_dir: str) -> str:
 
 def run_partial_aggregation(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame],
                             state_dir: str, *, available_now: bool = True,
-                            processing_time: str | None = None):
+                            processing_time: str | None = None,
+                            split: Callable[[DataFrame], Iterable[DataFrame]] | None = None):
     """Start the stream; each batch's ``reduce_batch`` result becomes one partial.
 
     With ``available_now`` (the default) the query processes everything that
     has arrived, in as many micro-batches as the source's rate limit makes,
     and this call returns when it is done.  Otherwise the running query is
     returned, triggered every ``processing_time``.
+
+    ``split`` cuts a batch into portions, the same ones whenever it is given the
+    same batch.  Each gets a partial and a record of its own, so a batch that is
+    replayed after a stop goes on with the first portion without a record.
     """
     sink = partials_path(state_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduce_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if split is None:
+            reduce_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            return
+        spark, records = batch.sparkSession, f"{sink}/_done"
+        done = set(storage.list_names(spark, records))
+        storage.mkdirs(spark, records)
+        for number, portion in enumerate(split(batch)):
+            if f"{batch_id}-{number}" not in done:
+                reduce_batch(portion).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}/portion={number}")
+                storage.write_text(spark, f"{records}/{batch_id}-{number}", "")
 
     writer = (stream.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_path(state_dir)))

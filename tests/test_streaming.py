@@ -11,6 +11,7 @@ import os
 import tempfile
 
 from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 
 from cohortscan.sources import storage
@@ -126,3 +127,38 @@ def test_a_backlog_is_taken_in_portions_of_bounded_size(spark, small_tables, tmp
      .foreachBatch(lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", str(tmp_path / "state"))
      .start().awaitTermination())
     assert len(sizes) == 4 and sum(sizes) == calls.count()
+
+
+def test_stopped_scan_goes_on_with_the_next_portion(spark, small_tables, tmp_path, monkeypatch):
+    """One stop while calls are counted, one while the result is written; no counted portion is read again."""
+    calls, members, cohorts = (f"{small_tables}/{t}.parquet" for t in ("genotype_calls", "cohort_members", "cohorts"))
+    n_calls, sizes, stop_at = spark.read.parquet(calls).count(), [], [3]
+    count, write = call_streams.case_control_allele_counts, stream_jobs.write_results
+
+    def counted(portion, *rest):
+        if len(sizes) == stop_at[0]:
+            raise RuntimeError("stopped")
+        sizes.append(portion.count())
+        return count(portion, *rest)
+
+    def run():
+        return stream_jobs.resumable_scan(spark, calls, spark.read.parquet(members), spark.read.parquet(cohorts), str(tmp_path / "state"), portion_rows=n_calls // 6)
+
+    monkeypatch.setattr(call_streams, "case_control_allele_counts", counted)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert len(sizes) == 3 and sum(sizes) < n_calls
+    stop_at[0] = None
+
+    def stopped(results, path):
+        write(results, path + ".unfinished")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream_jobs, "write_results", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    assert len(sizes) > 5 and sum(sizes) == n_calls and max(sizes) < n_calls / 3
+    monkeypatch.setattr(stream_jobs, "write_results", write)
+    before = list(sizes)
+    assert_same_rows(run().collect(), scan_jobs.case_control_scan(spark, small_tables).collect())
+    assert sizes == before
