@@ -195,7 +195,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, table_bits: int =
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their columns as they were.
 
-    Rows that share the id of a contaminated document go with it.
+    Texts are judged, not ids: rows with a repeated or null id stay or go by their own text.
     """
-    found = contamination(documents, benchmark).where("contaminated").select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    found = contamination(documents.select(text.alias("doc_id"), "text"), benchmark).where("contaminated").select(F.col("doc_id").alias("_found")).distinct()
+    return documents.join(found, text == found["_found"], "left_anti")

@@ -160,7 +160,22 @@ def text_owners(documents: DataFrame, keep: str = "smallest") -> DataFrame:
                         F.col("doc_id").eqNullSafe(owner).alias("kept"), "text_sha256")
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each pair of ``doc_id`` and text, null ids and null texts (as empty ones) included.
+
+    Only rows that do repeat are moved; which of them stays is open.
+    """
+    rows = documents.select(F.col("doc_id").alias("id"), _sha256().alias("sha"), F.struct("*").alias("row"))  # so that no column name can clash
+    repeated = rows.groupBy(F.col("id").alias("same_id"), F.col("sha").alias("same_sha")).count().where("count > 1").drop("count")
+    same = F.col("id").eqNullSafe(F.col("same_id")) & (F.col("sha") == F.col("same_sha"))
+    return rows.join(repeated, same, "left_anti").unionByName(
+        rows.join(repeated, same, "left_semi").dropDuplicates(["id", "sha"])).select("row.*")
+
+
 def drop_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
-    """One row of each group of equal texts, with its columns as they were."""
+    """One row of each group of equal texts, with its columns as they were.
+
+    It is one with the smallest (or largest) id; rows without an id stay only if no equal text has one.
+    """
     groups = copy_groups(documents, keep).select(F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep"))
-    return documents.join(groups, (_sha256() == groups["_sha"]) & ~documents["doc_id"].eqNullSafe(groups["_keep"]), "left_anti")
+    return one_of_each(documents.join(groups, (_sha256() == groups["_sha"]) & ~documents["doc_id"].eqNullSafe(groups["_keep"]), "left_anti"))

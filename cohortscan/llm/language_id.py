@@ -126,6 +126,18 @@ def fit(labelled: DataFrame, centroids: int = 4, sample: int = 1000, rejected: f
                  [r.lang for r in found], np.array([r.edge / 2 for r in found]))
 
 
+def _nearest(texts: pa.RecordBatch, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(nearest centroid, its cosine, whether it is too far)`` of each text."""
+    best, score, far = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.ones(len(texts), bool)
+    if model.languages:
+        for first, last, counts in _each_block(texts):
+            cosines = vectors(counts, model.idf) @ model.centroids.T
+            best[first:last] = cosines.argmax(axis=1)
+            score[first:last] = np.clip(cosines.max(axis=1), 0, 1)
+        far = score < model.least_cosine[best]
+    return best, score, far
+
+
 def identify(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` for each row of ``documents(doc_id, text)``.
 
@@ -138,13 +150,7 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            best, score, far = np.zeros(len(batch), np.int64), np.zeros(len(batch)), np.ones(len(batch), bool)
-            if m.languages:
-                for first, last, counts in _each_block(batch):
-                    cosines = vectors(counts, m.idf) @ m.centroids.T
-                    best[first:last] = cosines.argmax(axis=1)
-                    score[first:last] = np.clip(cosines.max(axis=1), 0, 1)
-                far = score < m.least_cosine[best]
+            best, score, far = _nearest(batch, m)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([m.languages[i] if m.languages else None for i in best], pa.string()),
                  pa.array(score), pa.array(far), batch["lettered"]], names=["doc_id", "lang", "score", "far", "lettered"])
@@ -157,3 +163,17 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
             .select("doc_id", F.when(known, F.col("lang")).otherwise(UNDETERMINED).alias("lang_pred"),
                     F.when(known, F.col("score")).otherwise(0.0).alias("score"),
                     (~known | F.col("far")).alias("rejected")))
+
+
+def keep_known(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``documents`` that :func:`identify` would not reject, as they were.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~_nearest(batch.select(["text"]), shared.value)[2]))
+
+    return documents.where(F.col("text").rlike(LETTER)).mapInArrow(keep, documents.schema)

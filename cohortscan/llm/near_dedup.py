@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.llm import bytehash
 from cohortscan.llm.decontamination import WORD_BYTES
+from cohortscan.llm.exact_dedup import one_of_each
 from cohortscan.sources import storage
 
 RUN = 5
@@ -232,6 +233,13 @@ def near_classes(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each class, the one with the smallest id, with its columns as they were."""
-    dropped = near_classes(documents).where("not doc_id <=> class_id").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")
+    """One document of each class, the one with the smallest id, with its columns as they were.
+
+    Documents without an id come after all others, by a hash of their text.
+    Rows with the same id and text count as one; different texts that share an id
+    are dropped together if any of them is.
+    """
+    hashed = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + F.lit(1 << 62)
+    own = F.coalesce(F.col("doc_id").cast("bigint"), hashed)
+    dropped = near_classes(documents.select(own.alias("doc_id"), "text")).where("doc_id != class_id").select(F.col("doc_id").alias("_dropped"))
+    return one_of_each(documents.join(dropped, own == dropped["_dropped"], "left_anti"))
