@@ -4,6 +4,9 @@ The stages of ``STAGES`` run in order, each on what the one before kept.  Every
 stage is a function ``(spark, docs, tables_dir) -> DataFrame``; its result is
 written as Parquet under the shared checkpoint folder and read again, so a lost
 executor costs one stage at most.
+
+Rows that repeat an id and a text leave one row.  A row without an id is kept
+unless a text like its own has one.  Null texts have no letter and go in the first stage.
 """
 
 from __future__ import annotations
@@ -18,8 +21,7 @@ from cohortscan.sources import storage
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a letter and texts unlike every language that the table names."""
-    rejected = language_id.identify(docs, language_id.fit(docs)).where("rejected").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return language_id.keep_known(docs, language_id.fit(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
