@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscan.operators.counting import join_small
+from cohortscan.sources import storage
+
 HEAD_BYTES = 16
 ROWS_OUT = 4096
 
@@ -163,13 +166,18 @@ def text_owners(documents: DataFrame, keep: str = "smallest") -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each pair of ``doc_id`` and text, null ids and null texts (as empty ones) included.
 
-    Only rows that do repeat are moved; which of them stays is open.
+    Looks for repeated pairs first; without any, ``documents`` is returned as it
+    is.  Which of the rows of a pair stays is open.
     """
-    rows = documents.select(F.col("doc_id").alias("id"), _sha256().alias("sha"), F.struct("*").alias("row"))  # so that no column name can clash
-    repeated = rows.groupBy(F.col("id").alias("same_id"), F.col("sha").alias("same_sha")).count().where("count > 1").drop("count")
-    same = F.col("id").eqNullSafe(F.col("same_id")) & (F.col("sha") == F.col("same_sha"))
-    return rows.join(repeated, same, "left_anti").unionByName(
-        rows.join(repeated, same, "left_semi").dropDuplicates(["id", "sha"])).select("row.*")
+    key = F.concat_ws(":", _sha256(), F.col("doc_id").cast("string"))
+    storage.checkpoint_root(documents.sparkSession)
+    repeated = documents.groupBy(key.alias("key")).count().where("count > 1").select("key").checkpoint()
+    n = repeated.count()
+    if not n:
+        return documents
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))  # so that no column name can clash
+    apart, same = (join_small(rows, repeated, "key", how, n, max_broadcast_rows=200_000) for how in ("left_anti", "left_semi"))
+    return apart.unionByName(same.dropDuplicates(["key"])).select("row.*")
 
 
 def drop_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
@@ -177,5 +185,6 @@ def drop_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
 
     It is one with the smallest (or largest) id; rows without an id stay only if no equal text has one.
     """
+    documents = one_of_each(documents)
     groups = copy_groups(documents, keep).select(F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep"))
-    return one_of_each(documents.join(groups, (_sha256() == groups["_sha"]) & ~documents["doc_id"].eqNullSafe(groups["_keep"]), "left_anti"))
+    return documents.join(groups, (_sha256() == groups["_sha"]) & ~documents["doc_id"].eqNullSafe(groups["_keep"]), "left_anti")

@@ -239,7 +239,8 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     Rows with the same id and text count as one; different texts that share an id
     are dropped together if any of them is.
     """
+    documents = one_of_each(documents)
     hashed = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + F.lit(1 << 62)
     own = F.coalesce(F.col("doc_id").cast("bigint"), hashed)
     dropped = near_classes(documents.select(own.alias("doc_id"), "text")).where("doc_id != class_id").select(F.col("doc_id").alias("_dropped"))
-    return one_of_each(documents.join(dropped, own == dropped["_dropped"], "left_anti"))
+    return documents.join(dropped, own == dropped["_dropped"], "left_anti")
