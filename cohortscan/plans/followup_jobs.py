@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.operators import batches, followup, loci, people
+from cohortscan.operators import batches, followup, harmonise, loci, people
 from cohortscan.operators.association import RESULT_COLUMNS, associate
 from cohortscan.operators.cohorts import require_same_database
 from cohortscan.operators.counting import case_control_cohorts
@@ -120,6 +120,22 @@ def locus_catalogue_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loci.catalogue_variants(followup.association_loci(results), read_table(spark, tables_dir, "alleles"), results)
 
 
+def harmonised_study_freqs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Study frequencies on the catalogue's keys and alleles.
+
+    Matched rows are written as a frequency table that the study scans can read,
+    all others, with their keys as delivered, to a quarantine table beside it.
+    """
+    folder = storage.fresh_folder(spark, "harmonised-freqs")
+    rows = harmonise.harmonise(read_table(spark, tables_dir, "summary_freqs"), read_table(spark, tables_dir, "alleles"))
+    rows.write.parquet(f"{folder}/all")
+    rows = spark.read.parquet(f"{folder}/all")
+    matched = F.col("status").isin(*harmonise.MATCHED)
+    rows.where(matched).drop("status", "original").write.parquet(f"{folder}/summary_freqs.parquet")
+    rows.where(~matched).withColumn("Variant", F.col("original")).drop("original").write.parquet(f"{folder}/quarantine")
+    return rows.drop("original")
+
+
 def batch_study_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each calling batch's frequencies beside what studies had published when the batch was loaded."""
     return batches.batch_study_frequencies(read_table(spark, tables_dir, "genotype_calls"), read_table(spark, tables_dir, "summary_freqs"))

@@ -6,7 +6,7 @@ Plan shape (one scan of the call table, one shuffle):
       join broadcast(membership[sample_id, in_case, in_control])   (size checked)
       --> hash aggregate by a_id (partial sums map-side)
       --> frequencies (cohort sizes folded in as literals)
-      --> per-row status gate and logistic fit fold (JVM, no Python)
+      --> per-row status gate and logistic fit (NumPy, a whole Arrow batch at once)
       --> Wald or likelihood-ratio significance
       --> one CSV file
 

@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from cohortscan.operators import batches, followup, loci, people
+from cohortscan.operators import batches, followup, harmonise, loci, people
 from cohortscan.operators.counting import measure
 from cohortscan.plans import followup_jobs as jobs
 from cohortscan.plans.scan_jobs import CASE_CONTROL_SCAN_SQL
@@ -120,3 +120,22 @@ def test_releases_as_of_the_load_time(spark):
     got = {r.study: r for r in batches.batch_study_frequencies(calls, freqs).collect()}
     assert set(got) == {"s", "t"} and got["s"].released_at.day == 3 and got["s"].FreqControls != got["s"].FreqControls
     assert (got["t"].FreqControls, got["t"].people, got["t"].BatchFreq, got["t"].batch) == (None, 2, 0.5, "b")
+
+
+def test_every_reading_of_a_key(spark):
+    catalogue = spark.createDataFrame([(a,) for a in ["1_5_A_C", "1_6_A_T", "1_7_AG_A", "odd"]], "a_id string")
+    cases = [(" 1_5_a_c\r", "same", "1_5_A_C"), ("1_5_C_A", "swapped", "1_5_A_C"), ("1_5_T_G", "strand", "1_5_A_C"), ("1_5_G_T", "strand_swapped", "1_5_A_C"),
+             ("1_6_A_T", "same", "1_6_A_T"), ("1_6_T_A", "ambiguous", None), ("1_7_A_AG", "swapped", "1_7_AG_A"), ("1_7_TC_T", "unknown", None),
+             ("ODD", "unknown", None), ("1_5_C_A_", "unknown", None), (None, "unknown", None), ("1_5_C_A", "swapped", "1_5_A_C")]
+    freqs = spark.createDataFrame([("s", key, 0.25, i, None, 9, None) for i, (key, _, _) in enumerate(cases)],
+                                  "study string, Variant string, FreqCases double, Ncases bigint, FreqControls double, Ncontrols bigint, released_at timestamp")
+    got = sorted(harmonise.harmonise(freqs, catalogue).collect(), key=lambda r: r.Ncases)
+    assert [(r.status, r.Variant) for r in got] == [(status, found) for _, status, found in cases]
+    assert all(r.FreqCases == (0.75 if "swapped" in r.status else 0.25) and r.FreqControls is None for r in got)
+
+
+def test_harmonised_table_keeps_every_row(spark, small_tables):
+    before = spark.read.parquet(f"{small_tables}/summary_freqs.parquet")
+    got = jobs.harmonised_study_freqs(spark, small_tables)
+    assert got.count() == before.count() and got.columns == [*before.columns, "status"]
+    assert got.where("status = 'same'").count() > 0.5 * got.count()
