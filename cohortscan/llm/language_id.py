@@ -5,6 +5,8 @@ lower-cased text, other characters read as one space), weighted by TF-IDF and
 scaled to length 1.  Each language has a few centroids, found by spherical
 k-means, since its texts differ in kind.  A text gets the language of the
 centroid with the largest cosine and is rejected if even that one is far away.
+How far a text may be depends on how many different n-grams it has: few of them
+say little, so short or repetitive texts of a learned language are far away too.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from cohortscan.llm import bytehash
 DIMENSIONS = 4096
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
+OPENINGS = [2 ** k for k in range(3, 12)]
+SIZES = 11
 
 _b = np.arange(256)
 _letters = ((_b >= 97) & (_b <= 122)) | (_b >= 0x80)
@@ -32,7 +36,7 @@ _CODES = np.random.default_rng(11).integers(1, 1 << 31, (4, 256), dtype=np.uint3
 
 @dataclass
 class Model:
-    """A row of ``centroids``, a language and the least cosine it accepts for each centroid."""
+    """A language for each row of ``centroids``; the least accepted cosine for each :func:`size_class`."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -63,6 +67,11 @@ def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def size_class(counts: np.ndarray) -> np.ndarray:
+    """The binary order of magnitude of each text's number of different n-grams; 1,024 or more are one class."""
+    return np.log2(np.clip((counts > 0).sum(axis=1), 1, 2 ** (SIZES - 1))).astype(np.int64)
+
+
 def _each_block(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
     data, offsets = bytehash.text_bytes(batch["text"])
     for first, last in bytehash.blocks(offsets):
@@ -95,35 +104,56 @@ def spherical_kmeans(rows: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     return centroids
 
 
-def fit(labelled: DataFrame, centroids: int = 4, sample: int = 1000, rejected: float = 0.0005) -> Model:
+def usual_cosines(texts: list[str], centroids: np.ndarray, idf: np.ndarray, unusual: float) -> np.ndarray:
+    """The cosine that all but the share ``unusual`` of ``texts`` reach, for each size class (NaN: none seen).
+
+    Openings of doubling length stand in for short texts, which a corpus may hardly have.
+    """
+    pieces = [text[:size] for text in texts for size in OPENINGS if size < len(text)] + texts
+    batch = pa.RecordBatch.from_arrays([pa.array(pieces, pa.string())], names=["text"])
+    seen = [(size_class(counts), (vectors(counts, idf) @ centroids.T).max(axis=1)) for _, _, counts in _each_block(batch)]
+    sizes, cosines = (np.concatenate(part) for part in zip(*seen))
+    return np.array([np.quantile(cosines[sizes == c], unusual) if (sizes == c).any() else np.nan for c in range(SIZES)])
+
+
+def fit(labelled: DataFrame, centroids: int = 4, sample: int = 1000, unusual: float = 0.01, margin: float = 0.85) -> Model:
     """Learn from ``labelled(text, lang)``; rows with a null or without a letter are left out.
 
     Document frequencies cover every labelled text.  The centroids of a
-    language come from about ``sample`` of its texts, chosen by a hash of the
-    text.  A language accepts cosines down to half of what all but the share
-    ``rejected`` of its texts reach, so only texts unlike any learned one are refused.
+    language come from about ``sample`` of its different texts, chosen by a hash of the
+    text.  Half of them are also compared with centroids of the other half, to
+    see which cosine all but the share ``unusual`` reach.  Texts are accepted down to
+    ``margin`` times that cosine, taken from the language where it is lowest;
+    sizes of which no text was seen go by the next smaller one.
     """
     known = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     slots = known.select("text").mapInArrow(_document_frequencies, "slot bigint, n bigint")
     totals = np.array([r.n for r in slots.groupBy("slot").agg(F.sum("n").alias("n")).orderBy("slot").collect()], np.float32)
     if not len(totals) or not totals[-1]:
-        return Model(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(0))
+        return Model(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(SIZES))
     idf = (np.log((1 + totals[-1]) / (1 + totals[:-1])) + 0.05).astype(np.float32)
 
-    def cluster(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_pandas(texts[["text"]], preserve_index=False)
+    def cluster(key: tuple, drawn: pd.DataFrame) -> pd.DataFrame:
+        texts = sorted(drawn["text"])
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
         rows = np.concatenate([vectors(counts, idf) for _, _, counts in _each_block(batch)])
-        found = spherical_kmeans(rows, centroids)
-        edge = float(np.quantile((rows @ found.T).max(axis=1), rejected))
-        return pd.DataFrame({"lang": key[0], "edge": edge, "centroid": [c.tobytes() for c in found.astype(np.float32)]})
-
-    sizes = known.groupBy("lang").agg(F.count("*").alias("_n"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("_n") < 1_000_000 * sample
-    found = (known.join(F.broadcast(sizes), "lang").where(draw).select("lang", "text")
-             .groupBy("lang").applyInPandas(cluster, "lang string, edge double, centroid binary")
+        usual = np.full(SIZES, np.nan)
+        if len(texts) > 1:
+            usual = usual_cosines(texts[1::2], spherical_kmeans(rows[::2], centroids), idf, unusual)
+        found = spherical_kmeans(rows, centroids).astype(np.float32)
+        return pd.DataFrame({"lang": key[0], "usual": [usual.tobytes()] * len(found), "centroid": [c.tobytes() for c in found]})
+
+    key = F.xxhash64("text")
+    different = known.groupBy("lang").agg(F.approx_count_distinct(key).alias("_n"))
+    draw = F.pmod(key, F.lit(1 << 40)) * F.col("_n").cast("double") < float(sample << 40)
+    found = (known.join(F.broadcast(different), "lang").where(draw).select("lang", "text").distinct()
+             .groupBy("lang").applyInPandas(cluster, "lang string, usual binary, centroid binary")
              .orderBy("lang", "centroid").collect())
-    return Model(idf, np.array([np.frombuffer(r.centroid, np.float32) for r in found]).reshape(-1, DIMENSIONS),
-                 [r.lang for r in found], np.array([r.edge / 2 for r in found]))
+    usual = np.array([np.frombuffer(r.usual) for r in found])
+    lowest = np.where(np.isnan(usual), np.inf, usual).min(axis=0)
+    smaller = np.maximum.accumulate(np.where(np.isfinite(lowest), np.arange(SIZES), -1))
+    return Model(idf, np.array([np.frombuffer(r.centroid, np.float32) for r in found]),
+                 [r.lang for r in found], np.where(smaller < 0, 0, margin * lowest[smaller]))
 
 
 def _nearest(texts: pa.RecordBatch, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +164,7 @@ def _nearest(texts: pa.RecordBatch, model: Model) -> tuple[np.ndarray, np.ndarra
             cosines = vectors(counts, model.idf) @ model.centroids.T
             best[first:last] = cosines.argmax(axis=1)
             score[first:last] = np.clip(cosines.max(axis=1), 0, 1)
-        far = score < model.least_cosine[best]
+            far[first:last] = score[first:last] < model.least_cosine[size_class(counts)]
     return best, score, far
 
 

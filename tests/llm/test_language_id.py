@@ -40,3 +40,21 @@ def test_unlike_text_is_rejected(spark, model):
 def test_nothing_learned(documents):
     empty = language_id.fit(documents.limit(0))
     assert {r.lang_pred for r in language_id.identify(documents.limit(5), empty).collect()} == {"und"}
+
+
+@pytest.mark.parametrize("unknown", ["de", "fr"])
+def test_unlearned_language_is_rejected(documents, unknown):
+    part = language_id.fit(documents.where(F.col("lang") != unknown).where("doc_id % 4 != 0"))
+    held = documents.where((F.col("doc_id") % 4 == 0) | (F.col("lang") == unknown)).where("length(text) >= 500")
+    refused = dict(language_id.identify(held, part).join(held, "doc_id").where(F.col("lang").isNotNull())
+                   .groupBy((F.col("lang") == unknown).alias("unknown")).agg(F.avg(F.col("rejected").cast("int"))).collect())
+    assert refused[True] > 0.9 and refused[False] < 0.01
+
+
+def test_copies_and_rare_languages(spark, documents):
+    """A text that fills its language's rows is drawn once, and a language of one text is learned."""
+    copies = spark.range(3000).select(F.lit("habari ya asubuhi rafiki yangu").alias("text"), F.lit("sw").alias("lang"))
+    learned = language_id.fit(documents.select("text", "lang").unionByName(copies), sample=100)
+    assert learned.languages.count("sw") == 1
+    got = language_id.identify(copies.limit(1).withColumn("doc_id", F.lit(1)), learned).first()
+    assert got.lang_pred == "sw" and not got.rejected
