@@ -2,9 +2,10 @@
 
 A turn is written ``<s>role``, a line end, its text and ``</s>``; such control
 strings inside a text are escaped and come back when it is read.  Prefix sums
-of the turns' token counts cut a conversation between turns.  Each further
-window repeats a leading system turn and the last turns of the window before,
-up to a limit.  The loss covers assistant texts where they appear first.
+of the turns' token counts cut a conversation between turns, each window taking as
+many as its budget holds.  Each further window repeats a leading system turn and
+the last turns of the window before, up to a limit; both count towards its budget.
+The loss covers assistant texts where they appear first.
 """
 
 from __future__ import annotations
@@ -24,15 +25,29 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("~1"), F.lit("")), F.lit("~0"), F.lit("~"))
 
 
+def window_starts(sizes: Column, budget: int) -> Column:
+    """Places of the turns that open a window, from an array of ``place, tokens, opening``.
+
+    ``opening`` is what a window holds that starts with the turn, repeated turns included.
+    """
+    def place(state: Column, turn: Column) -> Column:
+        full = state["held"] + turn["tokens"] > budget
+        return F.struct(F.when(full, turn["opening"]).otherwise(state["held"] + turn["tokens"]).alias("held"),
+                        F.when(full, F.array_append(state["starts"], turn["place"])).otherwise(state["starts"]).alias("starts"))
+
+    nothing = F.struct(F.lit(budget).cast("bigint").alias("held"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(sizes, nothing, place, lambda state: state["starts"])
+
+
 def format_windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
     """Windows of ``conversations(conv_id, turn, role, text)``.
 
     Returns ``conv_id, window`` (from 0), ``formatted``, ``loss`` (character
     ranges ``first, size`` under the loss, in order) and ``n_repeated`` (leading
-    turns that an earlier window has too).  A window's new turns start within
-    ``budget`` tokens of each other and it repeats at most ``history`` tokens
-    beside the system turn; a token is a word or a punctuation mark.  Turns are
-    never cut, so one long turn can exceed the budget.
+    turns that an earlier window has too).  A window holds at most ``budget`` tokens,
+    of which at most ``history`` are repeated beside the system turn; a token is
+    a word or a punctuation mark, and each turn has four more.  Turns are never
+    cut: one that doesn't fit beside the system turn gets a window without history.
 
     Rows go by ``turn``, nulls first, equal ones by role and text; null roles
     and texts read as empty, repeated rows are repeated turns and other columns
@@ -42,21 +57,32 @@ def format_windows(conversations: DataFrame, budget: int = 1024, history: int =
         "conv_id", "turn", F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit("~2")).alias("role"),
         escape(F.coalesce("text", F.lit(""))).alias("text"))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    by_place = Window.partitionBy("conv_id").orderBy("place")
+    so_far = by_place.rowsBetween(Window.unboundedPreceding, 0)
     whole, span = Window.partitionBy("conv_id"), Window.partitionBy("conv_id", "window")
-    counted = (turns.withColumn("tokens", F.regexp_count("text", F.lit(r"\w+|[^\w\s]")) + 4)
-               .withColumn("place", F.row_number().over(ordered))
-               .withColumn("upto", F.sum("tokens").over(so_far))
-               .withColumn("part", F.floor((F.col("upto") - F.col("tokens")) / budget))
-               .withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("part")) - 1)
-               .withColumn("last_window", F.max("window").over(whole))
-               .withColumn("to_end", F.max("upto").over(span) - F.col("upto") + F.col("tokens")))
     leads = (F.col("place") == 1) & (F.col("role") == "system")
+    fits = F.col("lead") + F.col("recent") + F.col("tokens") <= budget
+    counted = (turns.withColumn("tokens", F.regexp_count("text", F.lit(r"\w+|[^\w\s]")).cast("bigint") + 4)
+               .withColumn("place", F.row_number().over(ordered))
+               .withColumn("before", F.sum("tokens").over(so_far) - F.col("tokens"))
+               .withColumn("lead", F.when(leads, 0).otherwise(F.coalesce(F.max(F.when(leads, F.col("tokens"))).over(whole), F.lit(0))))
+               .withColumn("recent", F.col("before") - F.min("before").over(
+                   Window.partitionBy("conv_id").orderBy("before").rangeBetween(-history, 0)))
+               .withColumn("recent", F.when(fits, F.col("recent")).otherwise(0)))
+    opening = F.col("lead") + F.col("recent") + F.col("tokens")
+    starts = (counted.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("place", "tokens", opening.alias("opening")))).alias("sizes"))
+              .select("conv_id", F.explode(window_starts(F.col("sizes"), budget)).alias("place"), F.lit(1).alias("opens")))
+    cut = (counted.alias("t").join(starts.alias("s"), F.col("t.conv_id").eqNullSafe(F.col("s.conv_id")) & (F.col("t.place") == F.col("s.place")), "left")
+           .select("t.*", "s.opens")
+           .withColumn("window", F.count("opens").over(so_far) - 1)
+           .withColumn("last_window", F.max("window").over(whole))
+           .withColumn("next_recent", F.lead("recent").over(by_place))
+           .withColumn("repeats", F.max_by("next_recent", "place").over(span))
+           .withColumn("to_end", F.max(F.col("before") + F.col("tokens")).over(span) - F.col("before")))
     shown = F.when(leads, F.sequence("window", "last_window")).when(
-        (F.col("window") < F.col("last_window")) & (F.col("to_end") <= history), F.array("window", F.col("window") + 1)
-    ).otherwise(F.array("window"))
+        F.col("to_end") <= F.col("repeats"), F.array("window", F.col("window") + 1)).otherwise(F.array("window"))
     header = F.concat(F.lit(START), "role", F.lit("\n"))
-    placed = (counted.withColumn("shown", F.explode(shown))
+    placed = (cut.withColumn("shown", F.explode(shown))
               .withColumn("piece", F.concat(header, "text", F.lit(END)))
               .withColumn("ends", F.sum(F.length("piece")).over(
                   Window.partitionBy("conv_id", "shown").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))))

@@ -51,3 +51,42 @@ def test_digests(spark):
     assert (r.n_turns, r.turns_sha256) == (4, hashlib.sha256(turns.encode()).hexdigest())
     assert (r.loss_chars, r.loss_sha256) == (5, hashlib.sha256(b"<a\nb\n").hexdigest())
     assert chat_format.digests(frame.limit(0)).count() == 0
+
+
+def plain_windows(sizes, has_system, budget, history):
+    """Turn numbers of each window, new and repeated, by a loop over the turns."""
+    windows, held = [], budget
+    for i, size in enumerate(sizes):
+        if held + size > budget:
+            first = i
+            while first > 0 and sum(sizes[first - 1:i]) <= history:
+                first -= 1
+            lead = sizes[0] if has_system and i else 0
+            recent = sum(sizes[first:i])
+            if lead + recent + size > budget:
+                first, recent = i, 0
+            old = [j for j in range(first, i) if j in windows[-1][1]]
+            windows.append((sorted({*old, *([0] if lead else [])}), []))
+            held = lead + recent
+        windows[-1][1].append(i)
+        held += size
+    return windows
+
+
+def test_windows_keep_to_the_budget(spark):
+    rows = long_rows() + [(c, i, "user" if i % 2 == 0 else "assistant", "word " * n) for c, sizes in
+                          ((10, [300] * 9), (11, [5, 2000, 5, 90, 1020, 1021, 3]), (12, [1020])) for i, n in enumerate(sizes)]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    for budget, history in ((1024, 256), (200, 60), (90, 85)):
+        found = {}
+        for w in chat_format.format_windows(frame, budget, history).orderBy("conv_id", "window").collect():
+            found.setdefault(w.conv_id, []).append(w)
+        for conv, windows in found.items():
+            turns = [r for r in rows if r[0] == conv]
+            sizes = [len(r[3].split()) + 4 for r in turns]
+            plain = plain_windows(sizes, turns[0][2] == "system", budget, history)
+            assert [w.n_repeated for w in windows] == [len(old) for old, _ in plain]
+            assert [w.formatted for w in windows] == [
+                "".join(f"<s>{turns[i][2]}\n{turns[i][3]}</s>" for i in old + new) for old, new in plain]
+            for old, new in plain:
+                assert sum(sizes[i] for i in old + new) <= budget or len(new) == 1 and set(old) <= {0}
