@@ -79,6 +79,14 @@ def test_made_up_relatives_equal_all_pairs(spark, portion):
     assert_same_rows(got.collect(), want)
 
 
+def test_strangers_with_one_common_variant_are_not_compared(spark):
+    """Made-up people on a grid carry the variants of their row, column and diagonal; the last one is a copy of the first."""
+    places = [(i % 50, i // 50) for i in range(2500)] + [(0, 0)]
+    rows = [(i, v, 50) for i, (x, y) in enumerate(places) for v in (x, 100 + y, 200 + (x + y) % 50)]
+    got = relatedness.possible_relatives(spark.createDataFrame(rows, "eid bigint, variant bigint, carriers bigint")).collect()
+    assert [tuple(r) for r in got] == [(0, 2500)]
+
+
 # -- ancestry --------------------------------------------------------------------------
 
 def dense(calls, participants, min_maf=0.001):
