@@ -19,6 +19,7 @@ from cohortscan.operators.counting import cohort_allele_counts
 from cohortscan.operators.releases import latest_releases
 from cohortscan.plans import scan_jobs, stream_jobs
 from cohortscan.streaming import calls as call_streams
+from cohortscan.streaming import incremental
 from cohortscan.streaming import releases as release_streams
 from cohortscan.streaming.incremental import IncrementalAlleleCounts
 from tests.helpers import assert_same_rows
@@ -106,6 +107,22 @@ def test_incremental_counts_ignore_repeated_offers(spark, small_tables):
     assert_same_rows(table.counts().collect(), want.collect())
 
 
+def test_offers_read_their_own_batches_only(spark, small_tables, tmp_path, monkeypatch):
+    """Members and the count table are read for few of many offers, and a new writer goes on where the last one stopped."""
+    calls = spark.read.parquet(f"{small_tables}/genotype_calls.parquet").withColumn("batch", F.expr("concat('b', pmod(xxhash64(sample_id), 12))"))
+    members = spark.read.parquet(f"{small_tables}/cohort_members.parquet")
+    monkeypatch.setattr(incremental, "FIRST_MERGE", 4)
+    merges = []
+    monkeypatch.setattr(incremental, "join_small", lambda *a, join=incremental.join_small: merges.append(1) or join(*a))
+    for batches in (range(7), range(5, 12)):  # two batches are offered again, to another writer
+        table = IncrementalAlleleCounts(spark, str(tmp_path / "state"), members, COHORTS)
+        for b in batches:
+            table.offer(calls.where(F.col("batch") == f"b{b}"))
+    want = cohort_allele_counts(calls, members, COHORTS).select("a_id", "cohort", "alleles")
+    assert_same_rows(table.counts().collect(), want.collect())
+    assert len(merges) == 3  # at 4 and 8 offers, and when asked
+
+
 def test_resumed_scan_covers_calls_that_arrived_later(spark, small_tables, tmp_path):
     calls, members, cohorts = (spark.read.parquet(f"{small_tables}/{t}.parquet") for t in ("genotype_calls", "cohort_members", "cohorts"))
     folder, state = str(tmp_path / "calls"), str(tmp_path / "state")
