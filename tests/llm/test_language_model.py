@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscan.llm.language_model import CLASSES, END, HIDDEN, Network, score_documents, vocabulary
+from cohortscan.llm.language_model import CLASSES, END, HIDDEN, Network, _train, score_documents, vocabulary
 
 
 def tokens(text):
@@ -72,6 +72,14 @@ def test_much_copied_text_is_learned(spark):
     assert r.score > r.base_score / 2
 
 
+def test_training_does_not_depend_on_the_size_named(spark):
+    """The same texts in one task give the same weights, whether they pass for a small or a large table."""
+    texts = spark.range(0, 40, 1, 1).select(F.col("id").cast("string").alias("text"))
+    numbers_of = lambda column: np.repeat([int(t) for t in column.to_pylist()], 50) % 7
+    few, many = (_train(Network.start(np.ones(CLASSES), 1), texts, n, numbers_of, 0).weights for n in (2_000, 20_000_000))
+    assert all((few[k] == many[k]).all() for k in few)
+
+
 def test_nothing_to_learn_or_score(spark):
     some = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string")
     assert score_documents(some, some.limit(0)).count() == 2
