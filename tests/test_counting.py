@@ -130,6 +130,13 @@ def test_shuffle_join_fallback_gives_the_same_frequencies(tables):
     assert sorted(map(tuple, tagged.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
 
 
+def test_large_member_tables_are_neither_broadcast_nor_repeated_often():
+    assert cnt.salts(100) == 32
+    for rows in (500_000, 5_000_000, 50_000_000):
+        assert 1 <= cnt.salts(rows) <= 32 and cnt.salts(rows) * rows <= max(rows, 10_000_000)
+    assert cnt.DEFAULT_MAX_BROADCAST_ROWS <= 1_000_000
+
+
 def test_genotype_reader_checks_declared_types(spark):
     from cohortscan.sources.tables import read_genotypes
     good = spark.createDataFrame([("1", "1_1_A_G", "het", 5)], "sample_id string, a_id string, type string, x int")
