@@ -121,8 +121,9 @@ def ancestry_components(calls: DataFrame, participants: DataFrame, components: i
         turns.append(turn)
         spread = np.zeros((len(products), turn.shape[1]))
         spread[blocks[-1]] = turn
+        # No person has more than one entry for each variant, so their rows need no spreading.
         people = _project(entries, _times(basis, "a_id", spread), n_variants, products[0] @ spread)
-        back = (join_small(entries, people, "eid", "inner", found.n, MAX_BROADCAST_ROWS).groupBy("a_id")
+        back = (join_small(entries, people, "eid", "inner", found.n, MAX_BROADCAST_ROWS, salt_buckets=1).groupBy("a_id")
                 .agg(F.array(*[F.sum(F.col("z") * F.get("y", k)) for k in range(turn.shape[1])]).alias("more")))
         basis = basis.join(back, "a_id").select("a_id", F.concat("b", "more").alias("b")).checkpoint()
         blocks.append(range(len(products), len(products) + turn.shape[1]))
