@@ -165,7 +165,7 @@ def permutation_threshold(calls: DataFrame, missing_calls: DataFrame, cohorts: C
     genotypes = (join_small(allele_dosage(calls).unionByName(failed), tested, "a_id", "inner", tested.count())
                  .groupBy("a_id", "sample_id", "portions").agg(F.max("dosage").alias("dosage")))
     labels = with_relabellings(cohorts, relabellings, seed)
-    entries = (join_small(genotypes, labels, "sample_id", "inner", cohorts.n_ids, max_broadcast_rows=500_000)
+    entries = (join_small(genotypes, labels, "sample_id", "inner", cohorts.n_ids, max_broadcast_rows=500_000, salt_buckets=1)
                .select("a_id", "dosage", "labels", F.pmod(F.xxhash64("sample_id"), F.greatest("portions", F.lit(1))).alias("portion")))
     found = relabelled_maxima(entries, cohorts, relabellings).select(chi2_log10_sf("stat").alias("log10p")).toPandas()["log10p"]
     maxima = np.sort(np.append(found, np.zeros(relabellings - len(found))))
