@@ -145,3 +145,14 @@ def test_genotype_reader_checks_declared_types(spark):
         read_genotypes(spark, spark.createDataFrame([(1, "1_1_A_G", "het")], "sample_id int, a_id string, type string"))
     with pytest.raises(ValueError):
         read_genotypes(spark, spark.createDataFrame([("1", "het")], "sample_id string, type string"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_large_join_holds_only_rows_of_the_smaller_table(tables, how):
+    calls, members, _ = tables
+    ids = co.clean_members(members, ["cases"]).select("sample_id")
+    joined = cnt.join_small(calls, ids, "sample_id", how, 4, max_broadcast_rows=0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort " not in plan
+    known = {"1", "2", "3", "4"}
+    assert sorted(r["sample_id"] for r in joined.collect()) == sorted(s for s, _, _ in CALLS if (s in known) == (how != "left_anti"))
