@@ -77,14 +77,13 @@ def fit_covariates(members: DataFrame) -> CovariateModel | None:
     return None
 
 
-def _fitted(members: DataFrame, model: CovariateModel | None) -> DataFrame:
-    """``members`` with the residual ``e = y - p``, the weight ``w`` and the covariate ``year``, scaled."""
+def _fitted(people: DataFrame, model: CovariateModel | None) -> DataFrame:
+    """``people`` with the covariates ``male`` and ``year``, scaled, the residual ``e = y - p`` and the weight ``w``."""
     a, b, c = (float(v) for v in (model.effects if model else np.zeros(TERMS)))
     year = (F.col("birth_year") - (model.year_mean if model else 0.0)) / (model.year_scale if model else 1.0)
-    p = 1 / (1 + F.exp(-(a + b * F.col("is_male").cast("double") + c * F.col("year"))))
-    return (members.withColumn("year", year).withColumn("p", p)
-            .select("sample_id", "in_case", F.col("is_male").cast("double").alias("male"), "year",
-                    (F.col("in_case").cast("double") - F.col("p")).alias("e"), (F.col("p") * (1 - F.col("p"))).alias("w")))
+    p = 1 / (1 + F.exp(-(a + b * F.col("male") + c * F.col("year"))))
+    return (people.withColumns({"male": F.col("is_male").cast("double"), "year": year}).withColumn("p", p)
+            .withColumns({"e": F.col("in_case").cast("double") - F.col("p"), "w": F.col("p") * (1 - F.col("p"))}))
 
 
 def adjusted_scan(calls: DataFrame, missing_calls: DataFrame, cohorts: Cohorts, min_maf: float = 0.001) -> DataFrame:
@@ -97,10 +96,11 @@ def adjusted_scan(calls: DataFrame, missing_calls: DataFrame, cohorts: Cohorts,
     explain, and when the covariate model has no finite estimate.
     """
     model = fit_covariates(cohorts.members)
-    members = _fitted(cohorts.members, model)
+    members = cohorts.members.select("sample_id", "in_case", "is_male", "birth_year")
     failed = missing_calls.where(F.col("a_id").isNotNull()).select("a_id", "sample_id", F.lit(0).alias("dosage"))
     people = (join_small(allele_dosage(calls).unionByName(failed), members, "sample_id", "inner", cohorts.n_ids)
-              .groupBy("a_id", "sample_id", "in_case", "male", "year", "e", "w").agg(F.max("dosage").alias("g")))
+              .groupBy("a_id", *members.columns).agg(F.max("dosage").alias("g")))
+    people = _fitted(people, model)  # once grouped, so that the grouped rows stay short
     missing = F.col("g") == 0
 
     def total(value, where=None):
