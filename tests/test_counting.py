@@ -156,3 +156,13 @@ def test_a_large_join_holds_only_rows_of_the_smaller_table(tables, how):
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort " not in plan
     known = {"1", "2", "3", "4"}
     assert sorted(r["sample_id"] for r in joined.collect()) == sorted(s for s, _, _ in CALLS if (s in known) == (how != "left_anti"))
+
+
+def test_grouping_by_person_after_a_large_join_moves_no_call_again(tables, monkeypatch):
+    calls, members, _ = tables
+    monkeypatch.setattr(cnt, "SMALL_ROWS_PER_TASK", 1)
+    ids = co.clean_members(members, ["cases"]).select("sample_id")
+    joined = cnt.join_small(calls.select("a_id", "sample_id"), ids, "sample_id", "inner", 20, max_broadcast_rows=0, salt_buckets=1)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (joined, joined.groupBy("a_id", "sample_id").count())]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange")
+    assert "hashpartitioning(sample_id" in plans[0] and ", 20)" in plans[0]  # more tasks for more people, whatever the session's setting
