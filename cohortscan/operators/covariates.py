@@ -98,7 +98,7 @@ def adjusted_scan(calls: DataFrame, missing_calls: DataFrame, cohorts: Cohorts,
     model = fit_covariates(cohorts.members)
     members = cohorts.members.select("sample_id", "in_case", "is_male", "birth_year")
     failed = missing_calls.where(F.col("a_id").isNotNull()).select("a_id", "sample_id", F.lit(0).alias("dosage"))
-    people = (join_small(allele_dosage(calls).unionByName(failed), members, "sample_id", "inner", cohorts.n_ids)
+    people = (join_small(allele_dosage(calls).unionByName(failed), members, "sample_id", "inner", cohorts.n_ids, salt_buckets=1)
               .groupBy("a_id", *members.columns).agg(F.max("dosage").alias("g")))
     people = _fitted(people, model)  # once grouped, so that the grouped rows stay short
     missing = F.col("g") == 0

@@ -82,7 +82,7 @@ def called_people(calls: DataFrame, missing_calls: DataFrame, cohorts: Cohorts)
     was called and carries no ALT allele.
     """
     failed = missing_calls.where(F.col("a_id").isNotNull()).select("a_id", "sample_id", F.lit(0).alias("dosage"))
-    people = (join_small(allele_dosage(calls).unionByName(failed), cohorts.members, "sample_id", "inner", cohorts.n_ids)
+    people = (join_small(allele_dosage(calls).unionByName(failed), cohorts.members, "sample_id", "inner", cohorts.n_ids, salt_buckets=1)
               .groupBy("a_id", "sample_id", "in_case").agg(F.max("dosage").alias("dosage")))
     case, missing = F.col("in_case"), F.col("dosage") == 0
     return people.groupBy("a_id").agg(
