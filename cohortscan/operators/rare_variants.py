@@ -89,7 +89,7 @@ def variance_test(calls: DataFrame, cohorts: Cohorts, max_frequency: float = 0.0
     carriers and a matrix as wide as its rare variants, which the window's length bounds.
     """
     n, n_cases = cohorts.n_ids, cohorts.n_cases
-    people = (join_small(allele_dosage(calls), cohorts.members, "sample_id", "inner", n)
+    people = (join_small(allele_dosage(calls), cohorts.members, "sample_id", "inner", n, salt_buckets=1)
               .groupBy("a_id", "sample_id", "in_case").agg(F.max("dosage").alias("dosage")).checkpoint())
     parts = parse_variant(F.col("a_id"))
     rare = (people.groupBy("a_id").agg(F.sum("dosage").alias("alleles")).where(F.col("alleles") / F.lit(max(2.0 * n, 1.0)) < max_frequency)
