@@ -142,7 +142,7 @@ def rare_variant_burden(calls: DataFrame, cohorts: Cohorts, max_frequency: float
     common = counts.where(~F.col("rare")).select("a_id")
     variants = placed(counts.where("rare")).groupBy("CHR", "start").agg(F.count("*").alias("variants"))
     rare_calls = join_small(calls.where(F.col("a_id").isNotNull()).select("a_id", "sample_id"), common, "a_id", "left_anti", common.count())
-    carriers = (join_small(placed(rare_calls).select("CHR", "start", "sample_id"), cohorts.members, "sample_id", "inner", cohorts.n_ids)
+    carriers = (join_small(placed(rare_calls).select("CHR", "start", "sample_id"), cohorts.members, "sample_id", "inner", cohorts.n_ids, salt_buckets=1)
                 .groupBy("CHR", "start", "sample_id", "in_case", "in_control").agg(F.lit(1))
                 .groupBy("CHR", "start").agg(F.count_if("in_case").alias("a"), F.count_if("in_control").alias("c")))
     a, c = F.col("a").cast("double"), F.col("c").cast("double")
