@@ -69,8 +69,9 @@ def carried_alleles(calls: DataFrame, participants: DataFrame) -> Carriers:
     people = (participants.where(~F.col("withdrawn")).select("eid", participant_id_text(F.col("eid")).alias("sample_id"))
               .distinct().checkpoint())
     n = people.count()
-    carried = (join_small(allele_dosage(calls), people, "sample_id", "inner", n)
-               .groupBy("eid", "a_id").agg(F.max("dosage").alias("dosage")))
+    carried = (join_small(allele_dosage(calls), people.select("sample_id"), "sample_id", "inner", n, salt_buckets=1)
+               .groupBy("sample_id", "a_id").agg(F.max("dosage").alias("dosage"))
+               .select(F.col("sample_id").cast("bigint").alias("eid"), "a_id", "dosage"))
     return Carriers(people, n, carried)
 
 

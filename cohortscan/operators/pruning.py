@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +28,38 @@ def _whole(c: Column) -> Column:
     return c.cast("decimal(19,0)")
 
 
+def _neighbours(reach: int):
+    """Rows in order of person and position: yields each two of a person's variants at most ``reach`` bases apart."""
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            seen = len(held) if held is not None else 0
+            rows = (pa.concat_tables([held, rows]) if seen else rows).combine_chunks()
+            if not len(rows):
+                continue
+            person, position, dosage = (rows[c].to_numpy() for c in ("eid", "BP", "dosage"))
+            place = rows["CHR"].combine_chunks().dictionary_encode().indices.to_numpy()
+            later, step = np.arange(seen, len(rows)), 1
+            while len(later):
+                later = later[later >= step]
+                earlier = later - step
+                near = (person[later] == person[earlier]) & (place[later] == place[earlier]) & (position[later] - position[earlier] <= reach)
+                later, earlier, step = later[near], earlier[near], step + 1
+                if len(later):
+                    names = [rows["a_id"].take(pa.array(i)).combine_chunks() for i in (earlier, later)]
+                    yield pa.RecordBatch.from_arrays([*names, pa.array(dosage[earlier].astype(np.int64) * dosage[later])], names=["a_id1", "a_id2", "s12"])
+            kept = (person == person[-1]) & (place == place[-1]) & (position >= position[-1] - reach)
+            held = rows.filter(pa.array(kept))
+    return neighbours
+
+
 def correlated_pairs(carried: DataFrame, variants: DataFrame, n_people: int, above_a_fifth: int = 1, reach: int = REACH) -> DataFrame:
     """``a_id, earlier`` for each two variants at most ``reach`` bases apart whose squared correlation is above ``above_a_fifth / 5``.
 
     ``carried`` is ``eid, a_id, dosage`` and ``variants`` ``a_id, CHR, BP, s, ss`` (sums of dosages
-    and of their squares).  The comparison is in whole numbers.
+    and of their squares).  The comparison is in whole numbers.  Each person's
+    alleles are sent once, and pairs get their variants' sums after they are added up.
     """
     bin_of = F.floor(F.col("BP") / reach)
     sums = variants.select("a_id", "CHR", "BP", "s", "ss")
@@ -41,10 +69,14 @@ def correlated_pairs(carried: DataFrame, variants: DataFrame, n_people: int, abo
     near = (F.col("BP2") - F.col("BP1") <= reach) & (F.struct("BP1", "a_id1") < F.struct("BP2", "a_id2"))
     both_bins = F.explode(F.array(bin_of, bin_of + 1)).alias("bin")  # a later variant is in the earlier one's bin or the next
 
-    placed = join_small(carried, sums, "a_id", "inner", variants.count(), max_broadcast_rows=500_000)
-    shared = (placed.select("eid", "CHR", both_bins, *first, F.col("dosage").alias("d1"))
-              .join(placed.select("eid", "CHR", bin_of.alias("bin"), *second, F.col("dosage").alias("d2")), ["eid", "CHR", "bin"]).where(near)
-              .groupBy("CHR", *[f"{c}{i}" for i in (1, 2) for c in columns]).agg(F.sum(F.col("d1") * F.col("d2")).alias("s12")))
+    parts, n_variants = parse_variant(F.col("a_id")), variants.count()
+    shared = (carried.select("eid", parts["CHR"].alias("CHR"), parts["BP"].alias("BP"), "a_id", "dosage")
+              .where(F.col("CHR").isin(*CHROMOSOMES) & F.col("BP").isNotNull())
+              .repartition("eid", "CHR").sortWithinPartitions("eid", "CHR", "BP", "a_id")
+              .mapInArrow(_neighbours(reach), "a_id1 string, a_id2 string, s12 bigint")
+              .groupBy("a_id1", "a_id2").agg(F.sum("s12").alias("s12")))
+    for own, name in (([*first, "CHR"], "a_id1"), (second, "a_id2")):
+        shared = join_small(shared, sums.select(*own), name, "inner", n_variants, max_broadcast_rows=500_000)
     # Without a common carrier the correlation is negative: strong only if the squared means outweigh the variances.
     n = F.lit(n_people).cast("double")
     weight = F.try_divide(F.col("s") * F.col("s") / n, F.col("ss") - F.col("s") * F.col("s") / n)

@@ -7,12 +7,14 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortscan.operators import permutation, pruning
+from cohortscan.operators import counting, permutation, pruning
 from cohortscan.operators.association import associate
-from cohortscan.operators.counting import measure
+from cohortscan.operators.counting import join_small, measure
 from cohortscan.operators.people import called_people, checked_frequencies
+from cohortscan.plans import followup_jobs
 from cohortscan.plans import population_jobs as jobs
 from tests.helpers import assert_same_rows
 from tests.test_population import genotypes, read, tables_in
@@ -69,6 +71,27 @@ def test_made_up_blocks_equal_a_plain_loop(spark, seed):
     assert_same_rows(got.collect(), plain_pruning(calls, participants))
 
 
+def test_neighbours_of_a_person_are_found_across_batches():
+    rng = random.Random(4)
+    rows = sorted({(rng.randrange(4), rng.choice("1X"), rng.randrange(60)): rng.choice([1, 2]) for _ in range(150)}.items())
+    table = pa.table({"eid": [k[0] for k, _ in rows], "CHR": [k[1] for k, _ in rows], "BP": [k[2] for k, _ in rows],
+                      "a_id": [f"{k[1]}_{k[2]}" for k, _ in rows], "dosage": pa.array([d for _, d in rows], pa.int32())})
+    want = sorted((f"{a[1]}_{a[2]}", f"{b[1]}_{b[2]}", c * d) for (a, c) in rows for (b, d) in rows if a[:2] == b[:2] and 0 < b[2] - a[2] <= 9)
+    for size in (1, 7, 1000):
+        found = [tuple(r.values()) for batch in pruning._neighbours(9)(iter(table.to_batches(size))) for r in batch.to_pylist()]
+        assert sorted(found) == want
+
+
+@pytest.mark.parametrize("query", [jobs.prune_correlated_variants, jobs.exact_hardy_weinberg, jobs.rare_variant_variance_test,
+                                   jobs.covariate_adjusted_scan, followup_jobs.rare_variant_burden_scan])
+def test_results_are_the_same_when_people_are_too_many_to_broadcast(spark, data_dir, query, monkeypatch):
+    tables = tables_in(data_dir, "odd")
+    want = query(spark, tables).collect()
+    monkeypatch.setattr(join_small, "__defaults__", (0, 32))
+    monkeypatch.setattr(counting, "SMALL_ROWS_PER_TASK", 500)
+    assert_same_rows(query(spark, tables).collect(), want)
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 64, 1000])
 def test_every_relabelling_is_an_order(n):
     found = permutation.places(np.arange(n), n, 50, seed=3)
