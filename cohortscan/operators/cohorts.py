@@ -16,19 +16,33 @@ from cohortscan.functions.keys import clean_member_id, participant_id_text
 from cohortscan.sources.tables import COHORT_COLUMNS, MEMBER_COLUMNS, PARTICIPANT_COLUMNS, require_columns
 
 
+# Member rows that one task groups; tables of up to ``FEW_MEMBERS`` rows are left to Spark, which joins small tasks.
+MEMBERS_PER_TASK = 250_000
+FEW_MEMBERS = 1_000_000
+
+
 class CohortMismatchError(ValueError):
     """Case and control cohorts were built on different genotype databases."""
 
 
 def clean_members(cohort_members: DataFrame, cohorts: list[str] | None = None) -> DataFrame:
-    """Distinct ``(cohort, sample_id)`` pairs with cleaned, non-empty ids."""
+    """Distinct ``(cohort, sample_id)`` pairs with cleaned, non-empty ids.
+
+    A large table is dealt out by person to tasks whose number follows its rows, so
+    that a task's memory does not grow with it.  Grouping or joining the pairs by
+    person then moves them no more.
+    """
     require_columns(cohort_members, MEMBER_COLUMNS, "cohort members")
     df = cohort_members
     if cohorts is not None:
         df = df.where(F.col("cohort").isin(*cohorts))
-    return (df.select("cohort", clean_member_id(F.col("sample_id")).alias("sample_id"))
-              .where(F.col("sample_id").isNotNull() & (F.col("sample_id") != ""))
-              .distinct())
+    df = (df.select("cohort", clean_member_id(F.col("sample_id")).alias("sample_id"))
+            .where(F.col("sample_id").isNotNull() & (F.col("sample_id") != "")))
+    rows = cohort_members.count()
+    if rows > FEW_MEMBERS:
+        tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // MEMBERS_PER_TASK)
+        df = df.repartition(tasks, "sample_id")
+    return df.distinct()
 
 
 def select_cohort(cohort_members: DataFrame, cohort: str = "ever_smokers") -> DataFrame:

@@ -152,3 +152,12 @@ def test_same_row_however_the_tables_are_divided(spark, data_dir):
         assert jobs.scan_permutation_threshold(spark, tables).collect() == once
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_large_cohorts_are_grouped_in_more_tasks(spark):
+    """Tasks follow the number of members, so that none holds a share that grows with the table."""
+    people = 1_500_000
+    members = spark.range(2 * people).selectExpr("if(id % 2 = 0, 'a', 'b') as cohort", f"cast(id % {people - 1} as string) as sample_id")
+    cohorts = counting.case_control_cohorts(members, "a", "b")
+    assert cohorts.n_ids == people - 1
+    assert cohorts.members.rdd.getNumPartitions() >= 12
